@@ -68,3 +68,23 @@ def join_single_rows(*frames: DataFrame) -> DataFrame:
     for f in frames[1:]:
         out = out.join(f.withColumn("__one", F.lit(1)), "__one")
     return out.drop("__one")
+
+
+def ranked_within(df: DataFrame, partition: Sequence[str], order: Sequence[Column], bucket: Column,
+                  name: str = "rn") -> DataFrame:
+    """Row number per ``partition`` in ``order`` when a partition may be huge.
+
+    ``bucket`` must be an integer expression that never decreases along
+    ``order`` (for example a hash prefix when ordering by the hash).  Each
+    (partition, bucket) range is numbered by its own task and shifted by the
+    sizes of the earlier ranges of its partition, read from a small table of
+    range counts.
+    """
+    keyed = df.withColumn("__b", bucket)
+    counts = keyed.groupBy(*partition, "__b").agg(F.count(F.lit(1)).alias("__n"))
+    w = Window.partitionBy(*partition).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("__off", F.coalesce(F.sum("__n").over(w), F.lit(0))).drop("__n")
+    out = (keyed.withColumn("__rn", F.row_number().over(Window.partitionBy(*partition, "__b").orderBy(*order)))
+           .join(offsets, [*partition, "__b"])
+           .withColumn(name, (F.col("__rn") + F.col("__off")).cast("long")))
+    return out.drop("__b", "__rn", "__off")

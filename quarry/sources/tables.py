@@ -14,6 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from quarry.session import ship_package
+
 _L, _I, _D, _F, _S = T.LongType(), T.IntegerType(), T.DoubleType(), T.FloatType(), T.StringType()
 _TS = T.TimestampNTZType()
 
@@ -62,6 +64,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one raw table from ``root`` with its declared schema."""
+    ship_package(spark)
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
