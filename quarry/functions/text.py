@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Word tokens of reviews: runs of letters, digits and apostrophes.
 WORD_APOS = r"[\p{L}\p{N}']+"
@@ -39,7 +40,7 @@ def collapse_spaces(text) -> Column:
     return F.trim(F.regexp_replace(col_of(text), r"(?U)\s+", " "))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _nfd_strip(texts):
     import unicodedata
 
