@@ -197,3 +197,16 @@ def similar_items_by_factors(spark: SparkSession, root: str, n: int = 10) -> Dat
     v = itf.select("item_id", F.col("if").cast("array<double>").alias("vec"))
     nn = PW.knn(v, v, "item_id", "item_id", "vec", n, metric="cosine")
     return nn.select("item_id", "rank", F.col("neighbour").alias("similar_item_id"), F.col("score").alias("cosine"))
+
+
+# Reference SQL (DuckDB) of interaction strength over the raw table.
+IMPLICIT_STRENGTH_SQL = """
+WITH e AS (SELECT DISTINCT event_id, user_id, item_id, upper(trim(event_type)) AS t, event_ts FROM content_events),
+k AS (SELECT *, CASE t WHEN 'VIEW' THEN 1.0 WHEN 'LIKE' THEN 2.0 WHEN 'BOOKMARK' THEN 3.0
+                       WHEN 'FOLLOW' THEN 4.0 WHEN 'COMMENT CREATED' THEN 5.0 END AS w FROM e),
+types AS (SELECT DISTINCT user_id, item_id, t, w FROM k WHERE w IS NOT NULL),
+s AS (SELECT user_id, item_id, sum(w) AS strength FROM types GROUP BY user_id, item_id),
+n AS (SELECT user_id, item_id, count(DISTINCT event_id) AS n_events, max(event_ts) AS last_event_ts
+      FROM k WHERE w IS NOT NULL GROUP BY user_id, item_id)
+SELECT user_id, item_id, strength, n_events, last_event_ts FROM s JOIN n USING (user_id, item_id)
+"""

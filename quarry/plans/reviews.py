@@ -339,3 +339,11 @@ def encode_sequences(spark: SparkSession, root: str, max_len: int = 50, min_freq
     pad = F.array_repeat(F.lit(0), F.lit(max_len) - length)
     return out.select("review_id", F.concat(real, pad).alias("ids"),
                       F.concat(F.array_repeat(F.lit(1), length), pad).alias("mask"), length.cast("int").alias("length"))
+
+
+# Reference SQL (DuckDB) of the balanced class weights over the raw table.
+CLASS_WEIGHTS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM reviews WHERE stars IS NOT NULL),
+c AS (SELECT stars, count(*) AS count FROM r GROUP BY stars)
+SELECT stars, count, (SELECT count(*) FROM r) / ((SELECT count(*) FROM c) * count)::DOUBLE AS weight FROM c
+"""

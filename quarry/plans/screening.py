@@ -409,3 +409,22 @@ def glucose_rule_report(spark: SparkSession, root: str) -> DataFrame:
     df = _glucose_scored(spark, root).withColumn(
         "prediction", F.when(F.col("glucose") >= GLUCOSE_RULE, 1).otherwise(0))
     return ST.binary_report(df, "outcome", "prediction", by="clinic")
+
+
+# Reference SQL (DuckDB) of the exactly specified screening jobs, over the
+# raw tables registered as views; tests compare the jobs with them.
+SCREENINGS_CLEAN_SQL = """
+WITH s AS (SELECT DISTINCT * FROM screenings),
+c AS (SELECT screening_id, clinic, pregnancies, nullif(glucose, 0) AS glucose,
+             nullif(blood_pressure, 0) AS blood_pressure, nullif(skin_thickness, 0) AS skin_thickness,
+             nullif(insulin, 0) AS insulin, nullif(bmi, 0) AS bmi, pedigree, age, outcome FROM s)
+SELECT *, CAST((glucose IS NULL)::INT + (blood_pressure IS NULL)::INT + (skin_thickness IS NULL)::INT
+               + (insulin IS NULL)::INT + (bmi IS NULL)::INT AS INTEGER) AS n_missing
+FROM c
+"""
+
+OUTCOME_CROSSTAB_SQL = """
+WITH s AS (SELECT DISTINCT * FROM screenings)
+SELECT clinic, outcome, grouping(clinic) + grouping(outcome) > 0 AS is_total, count(*) AS count
+FROM s GROUP BY GROUPING SETS ((clinic, outcome), (clinic), (outcome), ())
+"""

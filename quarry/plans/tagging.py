@@ -112,3 +112,13 @@ def aspect_tagger(spark: SparkSession, root: str) -> DataFrame:
     rep = ST.multiclass_report(pred, "actual", "predicted", labels)
     return rep.where((F.col("actual") == F.col("predicted")) & (F.col("actual") != "O")).select(
         F.col("actual").alias("tag"), "precision", "recall", "f1", "support")
+
+
+# Reference SQL (DuckDB) of the frequent candidate aspects over the raw table.
+FREQUENT_ASPECTS_SQL = """
+WITH n AS (SELECT lower(token) AS aspect, sentence_id FROM tagged_tokens WHERE pos_tag LIKE 'NN%'),
+k AS (SELECT * FROM n WHERE regexp_full_match(aspect, '[a-z]+') AND length(aspect) >= 2
+      AND aspect NOT IN ('the', 'a', 'an', 'it', 'i', 'my'))
+SELECT aspect, count(*) AS count, count(DISTINCT sentence_id) AS sentences FROM k
+GROUP BY aspect HAVING count(*) >= 2
+"""

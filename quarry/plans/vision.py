@@ -91,3 +91,27 @@ def smooth_predictions(spark: SparkSession, root: str, size: int = 8) -> DataFra
     out = sm.join(prev, ["stream_id", "rn"], "left")
     return out.select("stream_id", "seq", "smoothed", "predicted",
                       F.coalesce(F.col("predicted") != F.col("prev_pred"), F.lit(False)).alias("changed"))
+
+
+# Reference SQL (DuckDB) of the decoded boxes and the region pick over the raw table.
+DECODE_DETECTIONS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM detections),
+s AS (SELECT *, list_max(class_scores) AS best FROM d),
+c AS (SELECT *, CAST(list_position(class_scores, best) - 1 AS INTEGER) AS cls FROM s)
+SELECT frame_id, box_id, cls AS class, ['person', 'bicycle', 'car', 'dog'][cls + 1] AS class_name,
+       best * objectness AS score,
+       CAST(trunc((cx - bw / 2) * image_width) AS BIGINT) AS x, CAST(trunc((cy - bh / 2) * image_height) AS BIGINT) AS y,
+       CAST(trunc(bw * image_width) AS BIGINT) AS w, CAST(trunc(bh * image_height) AS BIGINT) AS h
+FROM c WHERE best * objectness > 0.5
+"""
+
+SELECT_REGIONS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM detections),
+s AS (SELECT *, list_max(class_scores) AS best FROM d),
+b AS (SELECT frame_id, box_id, CAST(trunc(bw * image_width) AS BIGINT) AS w, CAST(trunc(bh * image_height) AS BIGINT) AS h
+      FROM s WHERE best * objectness > 0.5),
+top5 AS (SELECT *, w * h AS area, row_number() OVER (PARTITION BY frame_id ORDER BY w * h DESC, box_id) AS r FROM b),
+ok AS (SELECT *, w / h::DOUBLE AS ratio FROM top5 WHERE r <= 5 AND h <> 0 AND w / h::DOUBLE BETWEEN 4 AND 5),
+pick AS (SELECT *, row_number() OVER (PARTITION BY frame_id ORDER BY area DESC, box_id) AS p FROM ok)
+SELECT frame_id, box_id, area, ratio FROM pick WHERE p = 1
+"""
