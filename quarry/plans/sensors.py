@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, StringIndexer
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,19 +115,33 @@ def dtw_search(spark: SparkSession, root: str, k: int = 5, channel: str = "body_
     return S.dtw_search(queries, seg, k)
 
 
-def activity_classifier(spark: SparkSession, root: str) -> DataFrame:
-    """Multinomial logistic activity classifier on wavelet band features:
-    each recording's vector is the mean, deviation and median of every
-    (channel, band), in a fixed order; recordings missing a channel are
-    left out.  Trained on hashed train recordings; predictions for the
-    held-out recordings."""
-    feats = band_features(spark, root).select(
-        "record_id", F.struct(F.concat_ws("_", "channel", "band").alias("cb"),
-                              F.array("mean", "std", "median").alias("v")).alias("f"))
-    n_slots = feats.select("f.cb").distinct().count()
-    vec = feats.groupBy("record_id").agg(F.array_sort(F.collect_list("f")).alias("fs"))
-    vec = vec.where(F.size("fs") == n_slots).select(
-        "record_id", array_to_vector(F.flatten(F.transform("fs", lambda x: x["v"]))).alias("raw"))
+def gap_filled(spark: SparkSession, root: str) -> DataFrame:
+    """Every series with at least one valid value, its gaps filled with the
+    mean of its valid values (a model input, not a measurement)."""
+    a = assembled(spark, root).where(F.col("n_valid") > 0)
+    valid = F.filter("samples", lambda x: x.isNotNull())
+    a = a.withColumn("__mean", S.mean_of(valid))
+    return a.select(*KEYS, F.transform("samples", lambda x: F.coalesce(x, F.col("__mean"))).alias("values"))
+
+
+def activity_classifier(spark: SparkSession, root: str, level: int = 3) -> DataFrame:
+    """Multinomial logistic activity classifier on wavelet band features.
+
+    Each recording's vector holds the mean, deviation and median of every
+    (channel, band) of its gap-filled series, in a fixed slot order; a
+    channel a recording lacks contributes zeros.  Trained on hashed train
+    recordings; predictions and class probabilities for the held-out ones.
+    """
+    b = S.wavelet_bands(gap_filled(spark, root), level)
+    b = b.select(*KEYS, F.explode("bands").alias("b")).select(*KEYS, "b.band", S.array_stats(F.col("b.coeffs")).alias("s"))
+    feats = b.select("record_id", F.concat_ws("_", "channel", "band").alias("slot"),
+                     F.array("s.mean", "s.std", "s.median").alias("v"))
+    # The slot list is channels x bands: fixed by the sensor layout, not the data volume.
+    slots = sorted(r[0] for r in feats.select("slot").distinct().collect())
+    per = feats.groupBy("record_id").agg(F.map_from_entries(F.collect_list(F.struct("slot", "v"))).alias("m"))
+    zero = F.array(F.lit(0.0), F.lit(0.0), F.lit(0.0))
+    flat = F.flatten(F.array(*[F.coalesce(F.try_element_at("m", F.lit(sl)), zero) for sl in slots]))
+    vec = per.select("record_id", array_to_vector(flat).alias("raw"))
     rec = read_table(spark, root, "sensor_records").where(F.col("activity").isNotNull()) \
         .select("record_id", "activity").dropDuplicates(["record_id"])
     data = vec.join(rec, "record_id").withColumn("is_test", holdout_flag(SEED, 10, 3, "record_id"))
@@ -138,4 +152,5 @@ def activity_classifier(spark: SparkSession, root: str) -> DataFrame:
     labels = F.array(*[F.lit(x) for x in model.stages[0].labels])
     pred = model.transform(data.where(F.col("is_test")))
     return pred.select("record_id", F.col("activity").alias("actual"),
-                       F.element_at(labels, F.col("prediction").cast("int") + 1).alias("predicted"))
+                       F.element_at(labels, F.col("prediction").cast("int") + 1).alias("predicted"),
+                       vector_to_array("probability").alias("probabilities"))
