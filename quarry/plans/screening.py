@@ -428,3 +428,30 @@ WITH s AS (SELECT DISTINCT * FROM screenings)
 SELECT clinic, outcome, grouping(clinic) + grouping(outcome) > 0 AS is_total, count(*) AS count
 FROM s GROUP BY GROUPING SETS ((clinic, outcome), (clinic), (outcome), ())
 """
+
+
+def screening_rules(spark: SparkSession, root: str, min_support: float = 0.02,
+                    min_confidence: float = 0.5) -> DataFrame:
+    """Association rules over screening attributes as basket items.
+
+    Each screening becomes a basket of threshold labels (age, BMI, glucose,
+    blood pressure, pregnancies) plus its outcome ("outcome:1"/"outcome:0");
+    rules are mined as for purchases (FP-growth item sets, every split of a
+    set, confidence strictly above the threshold).  Rules whose consequent
+    holds an outcome label come first."""
+    from quarry.operators import rules as R
+
+    df = clean_screenings(spark, root)
+    labels = F.array(
+        threshold_label(F.col("age"), "age:", [30, 40, 50, 60]),
+        threshold_label(F.col("bmi"), "bmi:", [25, 30, 35]),
+        threshold_label(F.col("glucose"), "glucose:", [100, 126, 140]),
+        threshold_label(F.col("blood_pressure"), "blood_pressure:", [60, 80, 90]),
+        threshold_label(F.col("pregnancies"), "pregnancies:", [0, 2, 5]),
+        F.concat(F.lit("outcome:"), F.col("outcome").cast("string")))
+    baskets = df.select("screening_id", F.array_sort(F.array_compact(labels)).alias("items")) \
+        .where(F.size("items") > 0)
+    sets = R.frequent_itemsets(baskets, min_support)
+    rules = R.association_rules(sets, min_confidence)
+    about_outcome = F.exists("consequent", lambda x: x.startswith("outcome:"))
+    return rules.withColumn("predicts_outcome", about_outcome)
