@@ -88,3 +88,54 @@ def ranked_within(df: DataFrame, partition: Sequence[str], order: Sequence[Colum
            .join(offsets, [*partition, "__b"])
            .withColumn(name, (F.col("__rn") + F.col("__off")).cast("long")))
     return out.drop("__b", "__rn", "__off")
+
+
+def prefix_sums(df: DataFrame, key: str, value: str, buckets: int = 64) -> DataFrame:
+    """Adds ``cum_hi`` (Σ value over rows with key <= this key) and ``cum_lo``
+    (the same, exclusive) in ascending ``key`` order; keys must be unique.
+
+    Rows are cut into key ranges by approximate quantiles; each range sums
+    in its own window task and is shifted by the totals of the earlier
+    ranges, read from a table of one row per range."""
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = sorted(set(v for v in df.approxQuantile(key, probs, 0.001) if v is not None))
+    b = F.lit(0)
+    for i, c in enumerate(cuts):
+        b = F.when(F.col(key) > F.lit(c), F.lit(i + 1)).otherwise(b)
+    keyed = df.withColumn("__b", b)
+    totals = keyed.groupBy("__b").agg(F.sum(value).alias("__t"))
+    offsets = totals.withColumn("__off", F.coalesce(F.sum("__t").over(
+        Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))).select("__b", "__off")
+    w = Window.partitionBy("__b").orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
+    out = keyed.withColumn("__c", F.sum(value).over(w)).join(F.broadcast(offsets), "__b")
+    out = out.withColumn("cum_hi", F.col("__c") + F.col("__off")).withColumn("cum_lo", F.col("cum_hi") - F.col(value))
+    return out.drop("__b", "__c", "__off")
+
+
+def weighted_draws(df: DataFrame, key: str, weight: str, draws: int, seed: int,
+                   rows_per_bucket: int = 64) -> DataFrame:
+    """``draws`` rows drawn with replacement, each with probability
+    proportional to ``weight`` (rows with weight <= 0 or null never drawn).
+
+    Draw j lands at u_j = W x (seeded hash of j) / 2^32 on the cumulative
+    weight axis and picks the row whose [cum_lo, cum_hi) holds it.  The
+    range lookup is an equi-join on fixed-width buckets of that axis (a row
+    is listed under every bucket its interval touches), then a range filter,
+    so no draw meets more than one bucket's rows.  Returns (draw, key)."""
+    from quarry.functions.hashing import seeded_hash
+
+    pos = df.where(F.col(weight) > 0).select(key, F.col(weight).cast("double").alias("__w"))
+    cum = prefix_sums(pos, key, "__w").persist()
+    agg = cum.agg(F.sum("__w").alias("W"), F.count(F.lit(1)).alias("n")).first()
+    total, n = agg["W"], agg["n"]
+    if not n or not total:
+        return df.sparkSession.createDataFrame([], f"draw long, {key} {dict(df.dtypes)[key]}")
+    width = total / max(1, n // rows_per_bucket)
+    rows = cum.select(key, "cum_lo", "cum_hi", F.explode(F.sequence(
+        F.floor(F.col("cum_lo") / width).cast("long"),
+        F.greatest(F.floor(F.col("cum_lo") / width), F.ceil(F.col("cum_hi") / width) - 1).cast("long"))).alias("__bk"))
+    u = F.lit(total) * seeded_hash(seed, "draw").cast("double") / F.lit(float(2 ** 32))
+    d = df.sparkSession.range(draws).select(F.col("id").alias("draw")).withColumn("u", u) \
+        .withColumn("__bk", F.floor(F.col("u") / width).cast("long"))
+    hit = d.join(rows, "__bk").where((F.col("u") >= F.col("cum_lo")) & (F.col("u") < F.col("cum_hi")))
+    return hit.select("draw", key)

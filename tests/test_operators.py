@@ -207,3 +207,27 @@ def test_tree_rules_parse():
              "   If (feature 7 <= -1.0)\n    Predict: 1.0\n   Else (feature 7 > -1.0)\n    Predict: 0.0\n")
     assert tree_rules_from(debug) == [("glucose <= 0.5", 0.0), ("glucose > 0.5 AND age <= -1.0", 1.0),
                                       ("glucose > 0.5 AND age > -1.0", 0.0)]
+
+
+def test_prefix_sums_and_weighted_draws(spark):
+    from quarry.operators.common import prefix_sums, weighted_draws
+
+    rows = [(i, float(w)) for i, w in enumerate([5, 0, 1, 3, 0, 2, 9, 1, 4, 7] * 30)]
+    rows += [(1000, None), (1001, -2.0)]        # never drawn
+    df = spark.createDataFrame(rows, "id long, w double")
+    pos = df.where(F.col("w") > 0)
+    got = {r["id"]: (r["cum_lo"], r["cum_hi"]) for r in prefix_sums(pos, "id", "w", buckets=5).collect()}
+    acc = 0.0
+    for i, w in rows:
+        if w is not None and w > 0:
+            assert got[i] == pytest.approx((acc, acc + w))
+            acc += w
+    draws = weighted_draws(df, "id", "w", 20000, seed=1, rows_per_bucket=8).collect()
+    assert len(draws) == 20000 and len({d["draw"] for d in draws}) == 20000
+    counts = {}
+    for d in draws:
+        counts[d["id"]] = counts.get(d["id"], 0) + 1
+    assert 1000 not in counts and 1001 not in counts and all(rows[i][1] > 0 for i in counts)
+    # share drawn by weight class is close to its weight share
+    share9 = sum(c for i, c in counts.items() if rows[i][1] == 9.0) / 20000
+    assert abs(share9 - 9 / 32) < 0.02
