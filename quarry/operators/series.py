@@ -95,17 +95,35 @@ def _local_maxima(x: np.ndarray) -> list[int]:
 PEAKS_TYPE = T.ArrayType(T.StructType([T.StructField("t", T.IntegerType()), T.StructField("value", T.DoubleType())]))
 
 
-def find_peaks(series: DataFrame, height: float, distance: int) -> DataFrame:
-    """Local maxima with value >= height, thinned greedily: visiting peaks by
-    value descending (ties by position), a peak closer than ``distance`` to
-    one already kept is dropped.  Adds ``peaks`` (array of (t, value))."""
+def prominence(x: np.ndarray, p: int) -> float:
+    """Height of peak ``p`` above the higher of the lowest points between it
+    and the nearest higher value on each side (or the series end)."""
+    left = p
+    left_min = x[p]
+    while left > 0 and x[left - 1] <= x[p]:
+        left -= 1
+        left_min = min(left_min, x[left])
+    right = p
+    right_min = x[p]
+    while right < len(x) - 1 and x[right + 1] <= x[p]:
+        right += 1
+        right_min = min(right_min, x[right])
+    return float(x[p] - max(left_min, right_min))
+
+
+def find_peaks(series: DataFrame, height: float, distance: int, min_prominence: float | None = None) -> DataFrame:
+    """Local maxima with value >= height (and prominence >= ``min_prominence``
+    when given), thinned greedily: visiting peaks by value descending (ties
+    by position), a peak closer than ``distance`` to one already kept is
+    dropped.  Adds ``peaks`` (array of (t, value))."""
 
     @F.pandas_udf(PEAKS_TYPE)
     def peaks(values: pd.Series) -> pd.Series:
         res = []
         for v in values:
             x = np.asarray(v, dtype=float)
-            cand = [p for p in _local_maxima(x) if x[p] >= height]
+            cand = [p for p in _local_maxima(x) if x[p] >= height
+                    and (min_prominence is None or prominence(x, p) >= min_prominence)]
             cand.sort(key=lambda p: (-x[p], p))
             kept: list[int] = []
             for p in cand:

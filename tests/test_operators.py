@@ -231,3 +231,12 @@ def test_prefix_sums_and_weighted_draws(spark):
     # share drawn by weight class is close to its weight share
     share9 = sum(c for i, c in counts.items() if rows[i][1] == 9.0) / 20000
     assert abs(share9 - 9 / 32) < 0.02
+
+
+def test_prominence_filter(spark):
+    x = [0, 5, 4, 4.5, 1, 3, 2, 6, 0]
+    # peaks at 1 (5), 3 (4.5), 5 (3), 7 (6); prominences 5 - max(0, 1), 0.5, 1, 6
+    assert [S.prominence(np.array(x, dtype=float), p) for p in (1, 3, 5, 7)] == [4.0, 0.5, 1.0, 6.0]
+    df = spark.createDataFrame([(1, [float(v) for v in x])], "id long, values array<double>")
+    got = [p["t"] for p in S.find_peaks(df, 0.0, 1, min_prominence=1.0).first()["peaks"]]
+    assert got == [1, 5, 7]
