@@ -455,3 +455,41 @@ def screening_rules(spark: SparkSession, root: str, min_support: float = 0.02,
     rules = R.association_rules(sets, min_confidence)
     about_outcome = F.exists("consequent", lambda x: x.startswith("outcome:"))
     return rules.withColumn("predicts_outcome", about_outcome)
+
+
+# More reference SQL (DuckDB) of exactly specified screening jobs.
+_CLEAN_SCREENINGS_CTE = """
+WITH c AS (SELECT DISTINCT screening_id, clinic, pregnancies, nullif(glucose, 0) AS glucose,
+                  nullif(blood_pressure, 0) AS blood_pressure, nullif(skin_thickness, 0) AS skin_thickness,
+                  nullif(insulin, 0) AS insulin, nullif(bmi, 0) AS bmi, pedigree, age, outcome FROM screenings)
+"""
+
+HOLDOUT_SPLIT_SQL = """
+SELECT DISTINCT screening_id,
+       CASE WHEN ('0x' || substr(md5('42:' || CAST(screening_id AS VARCHAR)), 1, 8))::UBIGINT % 10 < 3
+            THEN 'test' ELSE 'train' END AS split
+FROM screenings
+"""
+
+MINMAX_SCREENINGS_SQL = _CLEAN_SCREENINGS_CTE + """, r AS (SELECT """ + ", ".join(
+    f"min({c})::DOUBLE AS lo_{c}, max({c})::DOUBLE AS hi_{c}" for c in FEATURES) + """ FROM c)
+SELECT screening_id, """ + ", ".join(
+    f"CASE WHEN {c} IS NULL THEN NULL WHEN hi_{c} = lo_{c} THEN 0.0 "
+    f"ELSE ({c} - lo_{c}) / (hi_{c} - lo_{c}) END AS {c}" for c in FEATURES) + """, outcome
+FROM c, r
+"""
+
+GLUCOSE_HISTOGRAM_SQL = _CLEAN_SCREENINGS_CTE + """,
+v AS (SELECT outcome, glucose::DOUBLE AS g FROM c WHERE glucose IS NOT NULL),
+r AS (SELECT min(g) AS mn, max(g) AS mx, (max(g) - min(g)) / 10.0 AS w FROM v),
+b AS (SELECT v.outcome, (SELECT max(k) FROM range(10) t(k) WHERE r.mn + k * r.w <= v.g) AS bin, r.mn, r.w
+      FROM v, r)
+SELECT outcome, CAST(bin AS INTEGER) AS bin, mn + bin * w AS lo, mn + (bin + 1) * w AS hi, count(*) AS count
+FROM b GROUP BY outcome, bin, mn, w
+"""
+
+VARIANCE_FILTER_SQL = _CLEAN_SCREENINGS_CTE + """
+SELECT feature, variance, variance > 0.01 AS keep FROM (
+""" + "\nUNION ALL\n".join(f"  SELECT '{c}' AS feature, var_pop({c}::DOUBLE) AS variance FROM c" for c in FEATURES) + """
+)
+"""

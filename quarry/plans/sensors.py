@@ -154,3 +154,18 @@ def activity_classifier(spark: SparkSession, root: str, level: int = 3) -> DataF
     return pred.select("record_id", F.col("activity").alias("actual"),
                        F.element_at(labels, F.col("prediction").cast("int") + 1).alias("predicted"),
                        vector_to_array("probability").alias("probabilities"))
+
+
+# Reference SQL (DuckDB) of the sliding segments over gap-free series.
+SENSOR_SEGMENTS_SQL = """
+WITH s AS (SELECT DISTINCT record_id, channel, t, value FROM sensor_samples),
+g AS (SELECT record_id, channel, count(*) AS n,
+             count(*) FILTER (WHERE value IS NOT NULL AND NOT isnan(value)) AS ok,
+             min(t) AS t0, max(t) AS t1, list(value::DOUBLE ORDER BY t) AS vals
+      FROM s GROUP BY record_id, channel),
+whole AS (SELECT * FROM g WHERE n = 128 AND ok = 128 AND t0 = 0 AND t1 = 127),
+w AS (SELECT record_id, channel, unnest(range(0, 97, 16)) AS start, vals FROM whole)
+SELECT record_id, channel, CAST(start AS INTEGER) AS start, list_slice(vals, start + 1, start + 32) AS "values",
+       list_avg(list_slice(vals, start + 1, start + 32)) AS mean
+FROM w
+"""

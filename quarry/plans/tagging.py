@@ -122,3 +122,12 @@ k AS (SELECT * FROM n WHERE regexp_full_match(aspect, '[a-z]+') AND length(aspec
 SELECT aspect, count(*) AS count, count(DISTINCT sentence_id) AS sentences FROM k
 GROUP BY aspect HAVING count(*) >= 2
 """
+
+TOKEN_FEATURES_SQL = """
+WITH t AS (SELECT DISTINCT * FROM tagged_tokens)
+SELECT sentence_id, pos, 1.0 AS bias, lower(token) AS word, pos_tag,
+       coalesce(lag(pos_tag) OVER (PARTITION BY sentence_id ORDER BY pos), 'BOS') AS prev_pos,
+       coalesce(lead(pos_tag) OVER (PARTITION BY sentence_id ORDER BY pos), 'EOS') AS next_pos,
+       regexp_matches(token, '^\\p{Lu}') AS is_title, tag
+FROM t
+"""
