@@ -493,3 +493,35 @@ SELECT feature, variance, variance > 0.01 AS keep FROM (
 """ + "\nUNION ALL\n".join(f"  SELECT '{c}' AS feature, var_pop({c}::DOUBLE) AS variance FROM c" for c in FEATURES) + """
 )
 """
+
+STRATIFIED_SPLIT_SQL = """
+WITH s AS (SELECT DISTINCT screening_id, outcome FROM screenings),
+r AS (SELECT *, row_number() OVER (PARTITION BY outcome ORDER BY md5('42:' || CAST(screening_id AS VARCHAR)),
+                                   screening_id) AS rn,
+             count(*) OVER (PARTITION BY outcome) AS n FROM s)
+SELECT screening_id, outcome, CASE WHEN rn <= round(0.3 * n) THEN 'test' ELSE 'train' END AS split FROM r
+"""
+
+GROUP_SPLIT_SQL = """
+WITH s AS (SELECT DISTINCT screening_id, clinic FROM screenings),
+c AS (SELECT clinic, row_number() OVER (ORDER BY md5('42:' || clinic)) AS rn, count(*) OVER () AS n
+      FROM (SELECT DISTINCT clinic FROM s))
+SELECT s.screening_id, s.clinic, CASE WHEN c.rn <= floor(0.8 * c.n) THEN 'train' ELSE 'test' END AS split
+FROM s JOIN c USING (clinic)
+"""
+
+AGE_BUCKETS_SQL = _CLEAN_SCREENINGS_CTE + """
+SELECT screening_id,
+       CASE WHEN age IS NULL THEN NULL WHEN age <= 30 THEN 'age:0-30' WHEN age <= 40 THEN 'age:30-40'
+            WHEN age <= 50 THEN 'age:40-50' WHEN age <= 60 THEN 'age:50-60' ELSE 'age:>=60' END AS age_bucket,
+       CASE WHEN bmi IS NULL THEN NULL WHEN bmi <= 25 THEN 'bmi:0-25' WHEN bmi <= 30 THEN 'bmi:25-30'
+            WHEN bmi <= 35 THEN 'bmi:30-35' ELSE 'bmi:>=35' END AS bmi_bucket
+FROM c
+"""
+
+CLINIC_ONE_HOT_SQL = """
+WITH s AS (SELECT DISTINCT screening_id, clinic FROM screenings),
+lv AS (SELECT clinic AS level FROM (SELECT DISTINCT clinic FROM s WHERE clinic IS NOT NULL)
+       WHERE clinic < (SELECT max(clinic) FROM s))
+SELECT screening_id, 'clinic_' || level AS column_name, CAST(clinic = level AS INTEGER) AS value FROM s, lv
+"""

@@ -169,3 +169,15 @@ SELECT record_id, channel, CAST(start AS INTEGER) AS start, list_slice(vals, sta
        list_avg(list_slice(vals, start + 1, start + 32)) AS mean
 FROM w
 """
+
+RESAMPLE_SERIES_SQL = """
+WITH s AS (SELECT DISTINCT record_id, channel, t, value FROM sensor_samples),
+g AS (SELECT record_id, channel,
+             list(value::DOUBLE ORDER BY t) FILTER (WHERE value IS NOT NULL AND NOT isnan(value)) AS v
+      FROM s GROUP BY record_id, channel),
+k AS (SELECT record_id, channel, v, len(v) AS n FROM g WHERE v IS NOT NULL AND len(v) > 0)
+SELECT record_id, channel, CAST(n AS INTEGER) AS n_valid,
+       CASE WHEN n >= 10 THEN list_transform(range(10), lambda i: v[CAST(floor(i * n / 10) AS BIGINT) + 1])
+            ELSE list_concat(v, list_transform(range(10 - n), lambda i: v[n])) END AS "values"
+FROM k
+"""
