@@ -210,3 +210,11 @@ n AS (SELECT user_id, item_id, count(DISTINCT event_id) AS n_events, max(event_t
       FROM k WHERE w IS NOT NULL GROUP BY user_id, item_id)
 SELECT user_id, item_id, strength, n_events, last_event_ts FROM s JOIN n USING (user_id, item_id)
 """
+
+CONTENT_EVENTS_INGEST_SQL = """
+WITH e AS (SELECT DISTINCT event_id, user_id, item_id, upper(trim(event_type)) AS event_type, session_id, event_ts,
+                           received_at FROM content_events)
+SELECT event_id, user_id, item_id, event_type, session_id, event_ts,
+       (epoch_us(received_at) - epoch_us(event_ts)) / 1e6 AS lateness_s
+FROM e WHERE event_type IN ('VIEW', 'LIKE', 'BOOKMARK', 'FOLLOW', 'COMMENT CREATED')
+"""

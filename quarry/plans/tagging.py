@@ -131,3 +131,13 @@ SELECT sentence_id, pos, 1.0 AS bias, lower(token) AS word, pos_tag,
        regexp_matches(token, '^\\p{Lu}') AS is_title, tag
 FROM t
 """
+
+DEPENDENCY_TRIPLES_SQL = """
+WITH t AS (SELECT DISTINCT * FROM tagged_tokens),
+s AS (SELECT sentence_id,
+             arg_min(token, pos) FILTER (WHERE dep LIKE '%subj%') AS subject,
+             arg_min(token, pos) FILTER (WHERE dep = 'ROOT') AS root,
+             arg_min(token, pos) FILTER (WHERE dep LIKE '%obj%' OR dep = 'acomp') AS object
+      FROM t GROUP BY sentence_id)
+SELECT * FROM s WHERE subject IS NOT NULL AND root IS NOT NULL AND object IS NOT NULL
+"""

@@ -115,3 +115,17 @@ ok AS (SELECT *, w / h::DOUBLE AS ratio FROM top5 WHERE r <= 5 AND h <> 0 AND w
 pick AS (SELECT *, row_number() OVER (PARTITION BY frame_id ORDER BY area DESC, box_id) AS p FROM ok)
 SELECT frame_id, box_id, area, ratio FROM pick WHERE p = 1
 """
+
+SMOOTH_PREDICTIONS_SQL = """
+WITH f AS (SELECT DISTINCT stream_id, seq, probs FROM frame_probs WHERE probs IS NOT NULL),
+w AS (SELECT stream_id, seq,
+             list(probs) OVER (PARTITION BY stream_id ORDER BY seq ROWS BETWEEN 7 PRECEDING AND CURRENT ROW) AS ps
+      FROM f),
+m AS (SELECT stream_id, seq,
+             list_transform(range(len(ps[1])), lambda i: list_avg(list_transform(ps, lambda p: p[i + 1]))) AS smoothed
+      FROM w),
+p AS (SELECT *, CAST(list_position(smoothed, list_max(smoothed)) - 1 AS INTEGER) AS predicted FROM m)
+SELECT stream_id, seq, smoothed, predicted,
+       coalesce(predicted <> lag(predicted) OVER (PARTITION BY stream_id ORDER BY seq), false) AS changed
+FROM p
+"""
