@@ -347,3 +347,25 @@ WITH r AS (SELECT DISTINCT * FROM reviews WHERE stars IS NOT NULL),
 c AS (SELECT stars, count(*) AS count FROM r GROUP BY stars)
 SELECT stars, count, (SELECT count(*) FROM r) / ((SELECT count(*) FROM c) * count)::DOUBLE AS weight FROM c
 """
+
+_CORPUS_CTE = r"""
+WITH r AS (SELECT DISTINCT ON (review_id) review_id, stars, lang, body FROM reviews ORDER BY review_id),
+d AS (SELECT review_id, stars, lang, regexp_extract_all(lower(body), '[\p{L}\p{N}'']+') AS toks FROM r
+      WHERE body IS NOT NULL AND regexp_matches(body, '[^\s\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]'))
+"""
+
+CORPUS_PROFILE_SQL = _CORPUS_CTE + """,
+t AS (SELECT lang, unnest(toks) AS tok FROM d)
+SELECT p.lang, p.docs, coalesce(k.tokens, 0) AS tokens, coalesce(k.distinct_tokens, 0) AS distinct_tokens,
+       k.distinct_tokens / k.tokens::DOUBLE AS ratio, p.min_len, p.median_len, p.max_len
+FROM (SELECT lang, count(*) AS docs, min(len(toks)) AS min_len, quantile_disc(len(toks), 0.5) AS median_len,
+             max(len(toks)) AS max_len FROM d GROUP BY lang) p
+LEFT JOIN (SELECT lang, count(*) AS tokens, count(DISTINCT tok) AS distinct_tokens FROM t GROUP BY lang) k
+ON p.lang IS NOT DISTINCT FROM k.lang
+"""
+
+NGRAM_COUNTS_SQL = _CORPUS_CTE + """,
+g AS (SELECT stars, n, array_to_string(list_slice(toks, i, i + n - 1), ' ') AS ngram
+      FROM d, (VALUES (1), (2), (3)) v(n), LATERAL (SELECT unnest(range(1, len(toks) - n + 2)) AS i))
+SELECT stars, CAST(n AS INTEGER) AS n, ngram, count(*) AS count FROM g GROUP BY stars, n, ngram HAVING count(*) >= 5
+"""
