@@ -92,12 +92,15 @@ def pairwise_correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     for k, (a, b) in enumerate(pairs):
         both = F.col(a).isNotNull() & F.col(b).isNotNull()
         x, y = F.when(both, F.col(a).cast("double")), F.when(both, F.col(b).cast("double"))
-        aggs += [F.count(x).alias(f"n{k}"), F.corr(x, y).alias(f"r{k}"),
-                 F.var_pop(x).alias(f"vx{k}"), F.var_pop(y).alias(f"vy{k}")]
+        # corr() divides by zero under ANSI mode for a constant column, so r is
+        # the population covariance over the product of deviations, guarded.
+        aggs += [F.count(x).alias(f"n{k}"), F.covar_pop(x, y).alias(f"c{k}"),
+                 F.stddev_pop(x).alias(f"sx{k}"), F.stddev_pop(y).alias(f"sy{k}")]
     row = df.agg(*aggs)
     parts = []
     for k, (a, b) in enumerate(pairs):
-        r = F.when((F.col(f"vx{k}") > 0) & (F.col(f"vy{k}") > 0) & ~F.isnan(F.col(f"r{k}")), F.col(f"r{k}"))
+        sx, sy = F.col(f"sx{k}"), F.col(f"sy{k}")
+        r = F.when((sx > 0) & (sy > 0), F.try_divide(F.col(f"c{k}"), sx * sy))
         parts.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(f"n{k}").alias("n"), r.alias("r")))
         parts.append(F.struct(F.lit(b).alias("a"), F.lit(a).alias("b"), F.col(f"n{k}").alias("n"), r.alias("r")))
     return row.select(F.inline(F.array(*parts))).select("a", "b", F.col("n").cast("long"), F.col("r").cast("double"))

@@ -525,3 +525,31 @@ lv AS (SELECT clinic AS level FROM (SELECT DISTINCT clinic FROM s WHERE clinic I
        WHERE clinic < (SELECT max(clinic) FROM s))
 SELECT screening_id, 'clinic_' || level AS column_name, CAST(clinic = level AS INTEGER) AS value FROM s, lv
 """
+
+
+def _correlation_sql() -> str:
+    """Every ordered feature pair (and outcome) as one UNION ALL branch."""
+    cols = FEATURES + ["outcome"]
+    branches = []
+    for i, a in enumerate(cols):
+        for b in cols[i + 1:]:
+            for x, y in ((a, b), (b, a)):
+                branches.append(
+                    f"SELECT '{x}' AS a, '{y}' AS b, count(*) AS n, "
+                    f"CASE WHEN var_pop({x}::DOUBLE) > 0 AND var_pop({y}::DOUBLE) > 0 "
+                    f"THEN corr({x}::DOUBLE, {y}::DOUBLE) END AS r FROM c WHERE {x} IS NOT NULL AND {y} IS NOT NULL")
+    return _CLEAN_SCREENINGS_CTE + "\nUNION ALL\n".join(branches)
+
+
+FEATURE_CORRELATIONS_SQL = _correlation_sql()
+
+STANDARDIZED_SCREENINGS_SQL = _CLEAN_SCREENINGS_CTE + """,
+s AS (SELECT *, CASE WHEN ('0x' || substr(md5('42:' || CAST(screening_id AS VARCHAR)), 1, 8))::UBIGINT % 10 < 3
+                     THEN 'test' ELSE 'train' END AS split FROM c),
+m AS (SELECT """ + ", ".join(f"avg({c}::DOUBLE) AS m_{c}, stddev_pop({c}::DOUBLE) AS s_{c}" for c in FEATURES) + """
+      FROM s WHERE split = 'train')
+SELECT screening_id, split, """ + ", ".join(
+    f"CASE WHEN {c} IS NULL THEN NULL WHEN s_{c} = 0 THEN 0.0 ELSE ({c} - m_{c}) / s_{c} END AS {c}"
+    for c in FEATURES) + """, outcome
+FROM s, m
+"""
