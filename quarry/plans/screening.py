@@ -260,15 +260,20 @@ def linear_discriminant(spark: SparkSession, root: str) -> DataFrame:
     data = with_split(complete(clean_screenings(spark, root)))
     sc = LA.scatter_matrix(data.where(F.col("split") == "train"), FEATURES, by="outcome")
     n = sum(v[0] for v in sc.values())
-    pooled = sum(v[2] for v in sc.values()) / (n - len(sc))
-    inv = np.linalg.inv(pooled)
-    scores = {}
-    for c in (0, 1):
-        nc, mc, _ = sc[c]
-        w = inv @ mc
-        scores[c] = _dot(w) + F.lit(float(-0.5 * mc @ w + math.log(nc / n)))
+    scores = {0: F.lit(None).cast("double"), 1: F.lit(None).cast("double")}
+    if n > len(sc):
+        # A class absent from the train rows has prior 0: its score stays null.
+        pooled = sum(v[2] for v in sc.values()) / (n - len(sc))
+        inv = np.linalg.pinv(pooled)
+        for c in (0, 1):
+            if c in sc:
+                nc, mc, _ = sc[c]
+                w = inv @ mc
+                scores[c] = _dot(w) + F.lit(float(-0.5 * mc @ w + math.log(nc / n)))
     return data.select("screening_id", "split", scores[0].alias("score_0"), scores[1].alias("score_1")) \
-        .withColumn("predicted", F.when(F.col("score_1") > F.col("score_0"), F.lit(1)).otherwise(F.lit(0)).cast("long"))
+        .withColumn("predicted", F.when(F.col("score_1").isNull() & F.col("score_0").isNull(), F.lit(None))
+                    .when(F.col("score_0").isNull() | (F.col("score_1") > F.col("score_0")), F.lit(1))
+                    .otherwise(F.lit(0)).cast("long"))
 
 
 def gaussian_naive_bayes(spark: SparkSession, root: str) -> DataFrame:
@@ -278,8 +283,15 @@ def gaussian_naive_bayes(spark: SparkSession, root: str) -> DataFrame:
     long = ST.unpivot(train, ["outcome"], FEATURES)
     per = long.groupBy("outcome", "feature").agg(F.avg("value").alias("m"), F.var_pop("value").alias("v"),
                                                  F.count(F.lit(1)).alias("n")).collect()
-    eps = 1e-9 * max(r["v"] for r in long.groupBy("feature").agg(F.var_pop("value").alias("v")).collect())
+    eps = 1e-9 * max([r["v"] or 0.0 for r in long.groupBy("feature").agg(F.var_pop("value").alias("v")).collect()]
+                     or [0.0])
     stats = {(r["outcome"], r["feature"]): (r["m"], r["v"] + eps, r["n"]) for r in per}
+    present = [c for c in (0, 1) if (c, FEATURES[0]) in stats]
+    if len(present) < 2:
+        # One class in the train rows: its posterior is 1, the other's prior 0.
+        p1 = F.lit(None).cast("double") if not present else F.lit(float(present[0]))
+        return data.select("screening_id", "split", p1.alias("p_1")) \
+            .withColumn("predicted", F.col("p_1").cast("long"))
     total = sum(stats[(c, FEATURES[0])][2] for c in (0, 1))
     logj = {}
     for c in (0, 1):
