@@ -7,7 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import simhash
+from quarry.llm import decontaminate, hash_tree, mixing, quality, simhash
+from quarry.llm.samples import fold
 from quarry.sources.tables import read_table
 
 
@@ -16,3 +17,44 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     are connected over steps of at most three bits."""
     groups = simhash.near_duplicate_groups(read_table(spark, root, "documents"), shingle_words=3, max_bits=3)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def held_out(folds: int, kept_back: int):
+    """True for documents whose labels no model may see."""
+    return F.coalesce(fold("doc_id", folds) == kept_back, F.lit(False))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, learned from four fifths of the labels."""
+    docs = read_table(spark, root, "documents")
+    model = quality.fit_quality(docs, read_table(spark, root, "labels").where(~held_out(5, 0)))
+    scored = docs.select("doc_id", held_out(5, 0).alias("held_out"), quality.quality_column(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= quality.KEEP_SCORE).cast("int"))
+
+
+def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document stands in ten-word windows of benchmark items."""
+    found = decontaminate.find_contamination(
+        read_table(spark, root, "documents").select("doc_id", "text"), read_table(spark, root, "benchmark"), n=10)
+    n_hit = F.aggregate("hits.spans", F.lit(0).cast("long"), lambda total, s: total + s[1] - s[0])
+    return found.select("doc_id", "hits.n_words", n_hit.alias("n_hit"), F.size("hits.items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("hits.items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def tree_shards(spark: SparkSession, root: str) -> DataFrame:
+    """The place of every document in 16 shards, and its shard with one more."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, root, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    tree = hash_tree.even_tree(16)
+    rows = hash_tree.assign_shards(docs, tree)
+    rows = hash_tree.assign_shards(rows, hash_tree.with_new_region(tree), name="grown_shard")
+    return hash_tree.number_slots(rows, "doc_id").select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def weighted_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Words that a mix of the sources takes from every document, sources
+    weighted 1, 2, 3 and so on in turn."""
+    mixed = mixing.mix_to_weights(read_table(spark, root, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
