@@ -4,11 +4,14 @@ one row per document (or per query, for the searches)."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontaminate, hash_tree, mixing, quality, simhash
+from quarry.llm import decontaminate, hash_tree, language, mixing, quality, simhash, token_store, toxicity
 from quarry.llm.samples import fold
+from quarry.session import scratch_path
 from quarry.sources.tables import read_table
 
 
@@ -58,3 +61,33 @@ def weighted_mix(spark: SparkSession, root: str) -> DataFrame:
     weighted 1, 2, 3 and so on in turn."""
     mixed = mixing.mix_to_weights(read_table(spark, root, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labels."""
+    docs = read_table(spark, root, "documents")
+    model = toxicity.fit_from_documents(docs, read_table(spark, root, "labels").where(~held_out(3, 1)))
+    score = toxicity.toxicity_column(spark.sparkContext.broadcast(model))
+    scored = docs.select("doc_id", held_out(3, 1).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.TOXIC_SCORE).cast("int"))
+
+
+def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Writes all documents as token ids in grammar-compressed blocks, reads the
+    store back and returns the place and checksum of every document's ids.
+    The tokenizer's file is found in the folder that TOKENIZER_DIR names."""
+    store = scratch_path(spark, "tokens")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_store.write_tokens(read_table(spark, root, "documents"), store, tokenizer)
+    read = token_store.read_documents(spark, store)
+    return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the labelled
+    documents."""
+    docs = read_table(spark, root, "documents")
+    net = language.fit_language(docs.where(~held_out(4, 2)))
+    found = language.language_column(net)
+    return docs.select("doc_id", held_out(4, 2).alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.llm.additive_model import AdditiveModel, fit_additive
-from quarry.llm.samples import labelled_texts
+from quarry.llm.samples import choose_labels, with_texts
 from quarry.llm.text_features import NAMES, surface_features
 from quarry.session import ship_package
 
@@ -36,7 +36,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", limi
     At most ``limit`` labelled documents are read, as feature rows; null
     labels are left out.  Without labelled rows the model scores all alike."""
     ship_package(docs.sparkSession)
-    rows = labelled_texts(docs, labels, label, limit).select(_features_column().alias("x"), "label").collect()
+    rows = with_texts(docs, choose_labels(labels, label, limit)).select(_features_column().alias("x"), "label").collect()
     rows.sort(key=lambda r: (r.x, r.label))  # the same tables whatever the order of arrival
     x = np.array([r.x for r in rows], dtype=float).reshape(len(rows), len(NAMES))
     return fit_additive(x, np.array([r.label for r in rows], dtype=float))

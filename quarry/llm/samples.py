@@ -12,16 +12,19 @@ def fold(id_col: str, folds: int) -> Column:
     return F.crc32(F.col(id_col).cast("string")) % folds
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, limit: int,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(text, label) of at most ``limit`` labelled documents.
-
-    The rows with the smallest hash of their id are taken, so the sample does
-    not depend on partitioning.  Null labels, and labels without a document,
-    add nothing; repeated labels of one document count once (the smallest).
-    The chosen ids are sent to every task: there are never more than ``limit``."""
-    chosen = (labels.where(F.col(label).isNotNull() & F.col(id_col).isNotNull())
-              .groupBy(F.col(id_col).alias("__id")).agg(F.min(label).alias("label"))
-              .orderBy(F.xxhash64("__id", F.lit(11)), "__id").limit(limit))
+def choose_labels(labels: DataFrame, label: str, limit: int, id_col: str = "doc_id") -> DataFrame:
+    """(id, label) of at most ``limit`` labelled documents: those with the
+    smallest hash of their id, so the sample does not depend on partitioning.
+
+    Null labels and ids are left out; repeated labels of one document count
+    once (the smallest)."""
+    return (labels.where(F.col(label).isNotNull() & F.col(id_col).isNotNull())
+            .groupBy(F.col(id_col).alias("__id")).agg(F.min(label).alias("label"))
+            .orderBy(F.xxhash64("__id", F.lit(11)), "__id").limit(limit))
+
+
+def with_texts(docs: DataFrame, chosen: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(text, label) of chosen labels; labels without a document add nothing.
+    The chosen ids are sent to every task: their number is bounded."""
     rows = docs.select(F.col(id_col).alias("__id"), F.col(text_col).cast("string").alias("text"))
     return rows.join(F.broadcast(chosen), "__id").select("text", "label")
