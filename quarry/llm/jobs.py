@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontaminate, hash_tree, language, mixing, quality, simhash, token_store, toxicity
+from quarry.llm import decontaminate, fuzzy_passages, hamming_search, hash_tree, language, mixing, quality, simhash, token_store, toxicity
 from quarry.llm.samples import fold
 from quarry.session import scratch_path
 from quarry.sources.tables import read_table
@@ -91,3 +91,16 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     found = language.language_column(net)
     return docs.select("doc_id", held_out(4, 2).alias("held_out"), found.alias("found")).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def shared_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of 50 words or more that documents share with earlier ones."""
+    return fuzzy_passages.shared_passages(read_table(spark, root, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten vectors whose sign codes differ in the fewest bits, for every
+    vector whose id is divisible by 20."""
+    codes = read_table(spark, root, "embeddings").select("vec_id", hamming_search.sign_code(F.col("embedding")).alias("code"))
+    found = hamming_search.nearest_codes(codes, codes.where("vec_id % 20 = 0"), k=10, id_col="vec_id")
+    return found.select(F.col("query_id").alias("vec_id"), "rank", F.col("id").alias("neighbour_id"), "distance")
