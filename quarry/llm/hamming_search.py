@@ -1,30 +1,33 @@
 """Exact nearest binary codes by multi-index hashing with growing search radii.
 
-A 64-bit code is cut into ``SEGMENTS`` segments, and every code is filed once
-under each segment's value.  A query first looks up its own segment values, then
-all values one bit away, then two, and so on.  After radius ``r`` every code
-within ``SEGMENTS * (r + 1) - 1`` bits has been met: a code farther away in each
-segment than ``r`` differs in at least ``SEGMENTS * (r + 1)`` bits.  A query is
-done as soon as its k-th best verified distance lies within that bound; only the
-others search the next radius.
-
-Equal codes are filed once, with their count and their smallest ids, so a code
-shared by very many rows costs no more than any other.
+A 64-bit code is cut into ``SEGMENTS`` segments, and every code is filed under
+each segment's value.  A query looks up its own value in one segment after the
+other, then all values one bit away, then two, and so on.  After segment ``s`` at
+radius ``r`` every code within ``SEGMENTS * r + s`` bits has been met: any other
+differs in at least ``r + 1`` bits in the segments done and ``r`` in the rest.  The
+query is done as soon as its k-th best verified distance lies within that bound.
+
+The codes are dealt over blocks of bounded size.  Every block of queries meets
+every block of codes, and only the k best of each meeting go on; the k best of
+those are the answer.
 """
 
 from __future__ import annotations
 
-from functools import reduce
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.session import ensure_checkpoint_dir
+from quarry.session import ensure_checkpoint_dir, ship_package
 
 BITS = 64
 SEGMENTS = 4
 WIDTH = BITS // SEGMENTS
+CODES = 32_768    # codes of one block
+QUERIES = 1024    # queries of one block
 
 
 def sign_code(vector: Column) -> Column:
@@ -35,64 +38,77 @@ def sign_code(vector: Column) -> Column:
     return F.aggregate(bits, zero, lambda a, b: a.bitwiseOR(b))
 
 
-def _segments(code: Column) -> list[Column]:
-    return [F.shiftrightunsigned(code, WIDTH * s).bitwiseAND((1 << WIDTH) - 1).cast("int") for s in range(SEGMENTS)]
-
-
-def _filed(codes: DataFrame) -> DataFrame:
-    """(segment, value, code): every code under each of its segments."""
-    places = F.array(*(F.struct(F.lit(s).alias("segment"), v.alias("value")) for s, v in enumerate(_segments(F.col("code")))))
-    return codes.select("code", F.explode(places).alias("p")).select("p.segment", "p.value", "code")
-
-
-def _flips(radius: int) -> list[int]:
-    """All segment masks with exactly ``radius`` bits set."""
-    return [reduce(lambda a, b: a | 1 << b, c, 0) for c in combinations(range(WIDTH), radius)]
-
-
-def _best(found: DataFrame, k: int) -> DataFrame:
-    """Per query code, the nearest codes that hold at least k rows together.
-    Ties in distance are kept whole: ids decide among them later."""
-    w = Window.partitionBy("query").orderBy("distance")
-    before = F.coalesce(F.sum("n").over(w.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    return found.withColumn("__before", before).where(F.col("__before") < k).drop("__before")
+class SegmentIndex:
+    """The codes of one block, filed by the value of each segment."""
+
+    def __init__(self, codes: np.ndarray, ids: np.ndarray):
+        self.codes, self.ids = codes, ids
+        self.files = []
+        for s in range(SEGMENTS):
+            values = self.segment(codes, s)
+            starts = np.concatenate([[0], np.cumsum(np.bincount(values, minlength=1 << WIDTH))])
+            self.files.append((np.argsort(values, kind="stable"), starts))
+        self.flips = [np.array([sum(1 << b for b in c) for c in combinations(range(WIDTH), r)], dtype=np.int64) for r in range(WIDTH + 1)]
+
+    @staticmethod
+    def segment(codes: np.ndarray, s: int) -> np.ndarray:
+        return ((codes >> np.uint64(WIDTH * s)) & np.uint64((1 << WIDTH) - 1)).astype(np.int64)
+
+    def nearest(self, query: np.uint64, own_id: int, k: int) -> list[tuple[int, int]]:
+        """(distance, id) of the k nearest codes of other ids, ties by smaller id."""
+        met = self.ids == own_id
+        k = min(k, int((~met).sum()))
+        found, apart = [], np.zeros(BITS + 1, dtype=np.int64)  # places, and how many lie at each distance
+        for radius in range(WIDTH + 1) if k else ():
+            for s, (order, starts) in enumerate(self.files):
+                values = int(self.segment(query, s)) ^ self.flips[radius]
+                first, sizes = starts[values], starts[values + 1] - starts[values]
+                first, sizes = first[sizes > 0], sizes[sizes > 0]
+                places = order[np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
+                places = places[~met[places]]
+                met[places] = True
+                found.append(places)
+                apart += np.bincount(np.bitwise_count(self.codes[places] ^ query), minlength=BITS + 1)
+                if apart[:SEGMENTS * radius + s + 1].sum() >= k:
+                    every = np.concatenate(found)
+                    distance = np.bitwise_count(self.codes[every] ^ query)
+                    best = np.lexsort((self.ids[every], distance))[:k]
+                    return list(zip(distance[best].tolist(), self.ids[every[best]].tolist()))
+        return []
+
+
+def _dealt(rows: DataFrame, size: int, name: str) -> tuple[DataFrame, int]:
+    """(name, members): the rows in blocks of about ``size``."""
+    blocks = max(1, -(-rows.count() // size))
+    return rows.groupBy(F.pmod(F.xxhash64("id", "code"), F.lit(blocks)).alias(name)).agg(
+        F.collect_list(F.struct("id", "code")).alias(f"{name}_members")), blocks
 
 
 def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "id", code_col: str = "code") -> DataFrame:
     """(query_id, rank, id, distance): for every row of ``queries`` the ``k``
     rows of ``rows`` with the fewest differing bits, ties by smaller id.
 
-    A query's own id is not among its results.  Rows without an id or code are
-    left out; repeated ids count once per different code.  With fewer than ``k``
-    other rows, all of them are returned."""
+    Rows with the query's own id are not among its results.  Rows without an id
+    or code are left out; repeated rows count once.  With fewer than ``k`` other
+    rows, all of them are returned."""
+    ship_package(rows.sparkSession)
     ensure_checkpoint_dir(rows.sparkSession)
-    own = rows.select(F.col(id_col).alias("id"), F.col(code_col).alias("code")).dropna().distinct().checkpoint()
-    asked = queries.select(F.col(id_col).alias("query_id"), F.col(code_col).alias("query")).dropna().distinct().checkpoint()
-    want = k + 1  # the query itself may be among the rows
-    sizes = own.groupBy("code").agg(F.count(F.lit(1)).alias("n")).checkpoint()
-    filed = _filed(sizes.select("code")).checkpoint()
-    total = own.count()
-
-    open_ = asked.select("query").distinct()
-    done, found = [], None
-    for radius in range(WIDTH + 1):
-        flips = F.explode(F.array(*map(F.lit, _flips(radius))))
-        looked = (_filed(open_.select(F.col("query").alias("code"))).withColumn("flip", flips)
-                  .select("segment", F.col("value").bitwiseXOR(F.col("flip")).alias("value"), F.col("code").alias("query")))
-        met = looked.join(filed, ["segment", "value"]).select("query", "code").distinct()
-        met = met.join(sizes, "code").select("query", "code", "n", F.bit_count(F.col("query").bitwiseXOR(F.col("code"))).alias("distance"))
-        every = met if found is None else met.unionByName(found.join(open_, "query", "left_semi")).distinct()
-        found = _best(every, want).checkpoint()
-        covered = SEGMENTS * (radius + 1) - 1
-        near = F.sum(F.when(F.col("distance") <= covered, F.col("n")).otherwise(0))
-        closed = found.groupBy("query").agg(near.alias("near")).where(F.col("near") >= min(want, total)).select("query").checkpoint()
-        done.append(found.join(closed, "query", "left_semi"))
-        open_ = open_.join(closed, "query", "left_anti").checkpoint()
-        if open_.isEmpty():
-            break
-    best = reduce(DataFrame.unionByName, done)
-    # of each code only its smallest ids can be among the k nearest
-    first = own.withColumn("place", F.row_number().over(Window.partitionBy("code").orderBy("id"))).where(F.col("place") <= want)
-    pairs = asked.join(best, "query").join(first.select("id", "code"), "code").where(F.col("id") != F.col("query_id"))
+    clean = lambda df: df.select(F.col(id_col).cast("long").alias("id"), F.col(code_col).alias("code")).dropna().distinct().checkpoint()
+    codes, blocks = _dealt(clean(rows), CODES, "block")
+    asked, _ = _dealt(clean(queries), QUERIES, "asked")
+
+    @F.arrow_udf("array<struct<query_id: bigint, id: bigint, distance: int>>")
+    def search(own: pa.Array, asked: pa.Array) -> pa.Array:
+        out = []
+        for i in range(len(own)):
+            (ids, values), (query_ids, query_codes) = (
+                [side.slice(i, 1).flatten().field(f).to_numpy(zero_copy_only=False) for f in ("id", "code")] for side in (own, asked))
+            index = SegmentIndex(values.view(np.uint64), ids)
+            out.append([{"query_id": q, "id": other, "distance": d} for q, c in zip(query_ids.tolist(), query_codes.view(np.uint64))
+                        for d, other in index.nearest(c, q, k)])
+        return pa.array(out, type=pa.list_(pa.struct([("query_id", pa.int64()), ("id", pa.int64()), ("distance", pa.int32())])))
+
+    meetings = asked.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))).join(codes, "block")
+    best = meetings.select(F.explode(search("block_members", "asked_members")).alias("r")).select("r.*")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "id"))
-    return pairs.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "id", "distance")
+    return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "id", "distance")
