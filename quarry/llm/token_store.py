@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,13 +32,12 @@ from quarry.session import ship_package
 
 BLOCK_TOKENS = 1 << 20
 END_ID = 1
-CACHED_PIECES = 800_000
+CACHED_PIECES = 700_000
 _KIND = T.StructType([
     T.StructField("part", T.IntegerType()), T.StructField("block", T.IntegerType()), T.StructField("n_tokens", T.LongType()),
     T.StructField("doc_ids", T.ArrayType(T.LongType())), T.StructField("doc_tokens", T.ArrayType(T.LongType())),
     T.StructField("first_symbol", T.IntegerType()), T.StructField("rules", T.BinaryType()),
     T.StructField("rule_lengths", T.BinaryType()), T.StructField("sequence", T.BinaryType())])
-_ODD_SPACE = "\x1c\x1d\x1e\x1f"  # white space to Python, not to tokenizers
 
 
 def _word_and_marks(piece: str) -> tuple[str, ...]:
@@ -83,14 +83,23 @@ class Encoder:
         for p, own in parts.items():
             self.pieces[p] = b"".join(map(self.pieces.__getitem__, own))
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """int32 ids of every text; null is an empty text."""
-        split = [t.split() if t and not any(c in t for c in _ODD_SPACE) else [t] if t else [] for t in texts]
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after the other, and how many each text has.
+        A null text has none."""
+        lists = pc.ascii_split_whitespace(texts.fill_null(""))
+        coded = lists.flatten().dictionary_encode()
+        pieces, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
         if len(self.pieces) > CACHED_PIECES:
             self.pieces = {}
-        known = self.pieces
-        self._learn({p for pieces in split for p in pieces if p not in known})
-        return [np.frombuffer(b"".join(map(known.__getitem__, pieces)), dtype="<i4") for pieces in split]
+        self._learn({p for p in pieces if p not in self.pieces})
+        own = list(map(self.pieces.__getitem__, pieces))
+        flat, sizes = np.frombuffer(b"".join(own), dtype="<i4"), np.fromiter(map(len, own), dtype=np.int64, count=len(own)) // 4
+        # every occurrence of a piece takes its stretch of the pieces' ids
+        counts = sizes[codes]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        shift = (np.cumsum(sizes) - sizes)[codes] - ends[:-1]
+        edges = ends[np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)]
+        return flat[np.repeat(shift, counts) + np.arange(ends[-1])], np.diff(edges)
 
 
 @functools.cache
@@ -104,14 +113,23 @@ def _number_kind(symbols: int) -> str:
     return "<u2" if symbols <= 1 << 16 else "<u4"
 
 
-def _block(part: int, block: int, ids: list, parts: list[np.ndarray], vocabulary: int) -> dict:
-    flat = np.concatenate(parts)
-    g = compress(flat, vocabulary)
-    return {"part": part, "block": block, "n_tokens": len(flat), "doc_ids": ids, "doc_tokens": [len(p) for p in parts],
+def _block(part: int, block: int, docs: list, ids: np.ndarray, sizes: np.ndarray, vocabulary: int) -> dict:
+    g = compress(ids, vocabulary)
+    return {"part": part, "block": block, "n_tokens": len(ids), "doc_ids": docs, "doc_tokens": sizes.tolist(),
             "first_symbol": g.first, "rules": g.rules.astype("<i4").tobytes(), "rule_lengths": g.lengths.astype("<i8").tobytes(),
             "sequence": g.sequence.astype(_number_kind(g.first + len(g.rules))).tobytes()}
 
 
+def _stretches(texts: pa.Array, most: int) -> Iterator[tuple[int, int]]:
+    """(start, length) of neighbouring rows with about ``most`` bytes of text."""
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
+    start = 0
+    while start < len(ends):
+        stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + most)))
+        yield start, stop - start
+        start = stop
+
+
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID,
                  block_tokens: int = BLOCK_TOKENS) -> None:
     """Encode ``docs`` (``doc_id``, ``text``) and write the store to ``path``.
@@ -125,23 +143,16 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, part, block = encoder(definition.value), TaskContext.get().partitionId(), 0
-        ids, parts, held = [], [], 0
         schema = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("n_tokens", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
                             ("doc_tokens", pa.list_(pa.int64())), ("first_symbol", pa.int32()), ("rules", pa.binary()),
                             ("rule_lengths", pa.binary()), ("sequence", pa.binary())])
-        end = np.array([end_id], dtype="<i4")
         for batch in batches:
-            for i in range(0, batch.num_rows, 500):
-                rows = batch.slice(i, 500)
-                for doc, got in zip(rows.column(0).to_pylist(), own.encode(rows.column(1).to_pylist())):
-                    ids.append(doc)
-                    parts.append(np.concatenate([got, end]))
-                    held += len(got) + 1
-                    if held >= block_tokens:
-                        yield pa.RecordBatch.from_pylist([_block(part, block, ids, parts, own.vocabulary)], schema=schema)
-                        ids, parts, held, block = [], [], 0, block + 1
-        if ids:
-            yield pa.RecordBatch.from_pylist([_block(part, block, ids, parts, own.vocabulary)], schema=schema)
+            for start, n in _stretches(batch.column(1), 3 * block_tokens):
+                rows = batch.slice(start, n)
+                ids, sizes = own.encode(rows.column(1))
+                ids = np.insert(ids, np.cumsum(sizes), end_id)
+                yield pa.RecordBatch.from_pylist([_block(part, block, rows.column(0).to_pylist(), ids, sizes + 1, own.vocabulary)], schema=schema)
+                block += 1
 
     ordered = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(blocks, _KIND).write.parquet(os.path.join(path, "blocks"))
