@@ -88,7 +88,7 @@ class Encoder:
         A null text has none."""
         lists = pc.ascii_split_whitespace(texts.fill_null(""))
         coded = lists.flatten().dictionary_encode()
-        pieces, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        pieces, codes = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
         if len(self.pieces) > CACHED_PIECES:
             self.pieces = {}
         self._learn({p for p in pieces if p not in self.pieces})
