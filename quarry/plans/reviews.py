@@ -19,6 +19,7 @@ from quarry.functions import text as TX
 from quarry.functions.hashing import holdout_flag
 from quarry.operators import stats as ST
 from quarry.operators.common import bounded_broadcast, dedupe, global_row_number, top_n_per_group
+from quarry.session import scratch_path
 from quarry.sources.tables import read_table
 
 SEED = 42
@@ -48,14 +49,17 @@ def term_frequencies(spark: SparkSession, root: str) -> DataFrame:
     return token_rows(corpus(spark, root)).groupBy(F.col("token").alias("term")).agg(F.count(F.lit(1)).alias("freq"))
 
 
-def reviews_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Clean corpus: personal data masked, empty and copied bodies dropped."""
+def reviews_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Clean corpus: personal data masked, empty and copied bodies dropped.  It is
+    written to ``out`` (a fresh folder by default) and read back."""
     r = raw_reviews(spark, root).where(~TX.is_blank("body")).withColumn("text", TX.mask_personal_data("body"))
     r = r.where(F.length("text") > 0)
     first = r.groupBy("text").agg(F.min("review_id").alias("review_id"))
-    out = r.join(first, ["text", "review_id"], "left_semi")
-    return out.select("review_id", "item_id", "user_id", "stars", "lang", "text",
-                      F.length("text").cast("long").alias("n_chars"), "posted_at")
+    clean = r.join(first, ["text", "review_id"], "left_semi").select(
+        "review_id", "item_id", "user_id", "stars", "lang", "text", F.length("text").cast("long").alias("n_chars"), "posted_at")
+    path = out or scratch_path(spark, "reviews")
+    clean.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def class_weights(spark: SparkSession, root: str) -> DataFrame:

@@ -77,7 +77,6 @@ CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
     "nullValue": "\\N",
-    "emptyValue": "",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
 }

@@ -54,6 +54,13 @@ SCHEMAS: dict[str, T.StructType] = {
     "documents": _schema(("doc_id", _L), ("text", _S), ("lang", _S), ("source", _S), ("n_chars", _L)),
     "labels": _schema(("doc_id", _L), ("quality", _L), ("toxic", _L)),
     "conversations": _schema(("conv_id", _L), ("turn", _L), ("role", _S), ("text", _S)),
+    "diagnoses": _schema(("screening_id", _L), ("diagnosed", _L), ("decided_at", _TS)),
+    "language_records": _schema(("record_id", _L), ("kind", _S), ("group_id", _L), ("child_id", _L), ("pos", _I), ("name", _S),
+                                ("label", _S), ("target", _S), ("stem", _S), ("confidence", _D), ("pos_score", _D), ("neg_score", _D)),
+    "visual_records": _schema(("media_id", _L), ("kind", _S), ("group_id", _L), ("pos", _I), ("label", _S), ("taken_at", _TS),
+                              ("width", _I), ("height", _I), ("flow_x", T.ArrayType(_F)), ("flow_y", T.ArrayType(_F)),
+                              ("descriptor", T.ArrayType(_F))),
+    "site_pages": _schema(("page_id", _L), ("url", _S), ("html", _S), ("fetched_at", _TS)),
     "pages": _schema(("page_id", _L), ("url", _S), ("html", _S)),
 }
 

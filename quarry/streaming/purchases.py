@@ -1,51 +1,54 @@
 """Streaming ingest of purchase lines.
 
-Lines arrive as Parquet files in a landing folder, in arrival
-(``ingested_at``) order.  A resent line (same ``purchase_id``) is an
-identical copy, so it carries the same ``ingested_at`` as its first
-arrival; de-duplication therefore keeps only a bounded horizon of ids in
-state (``dropDuplicatesWithinWatermark`` on ``ingested_at``) instead of
-every id ever seen.  The Parquet file sink commits each micro-batch with its
-offsets, so a restart resumes from the checkpoint and never writes a batch
-twice.
+Lines arrive as Parquet files in a landing folder.  A resent line (same
+``purchase_id``) is an identical copy, so it carries the same ``ingested_at`` as
+its first arrival.  The line table is partitioned by that date; a micro-batch
+looks for copies only among the stored lines of its own arrival dates.  No state
+is kept, and a line counts however late it comes.
+
+A batch writes partitions of its own number and replaces them when it is run
+again after a failure, so no line is lost or written twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.sources.tables import SCHEMAS
 
-# How long ids stay in de-duplication state, measured in arrival time.
-DEDUP_HORIZON = "7 days"
-
 PURCHASE_LINE_COLUMNS = ["purchase_id", "basket_id", "user_id", "item_id", "quantity", "unit_price", "channel",
                          "purchased_at", "ingested_at"]
+STORED_LINES = T.StructType([*SCHEMAS["purchases"].fields, T.StructField("arrival_date", T.DateType()), T.StructField("batch", T.LongType())])
+
 
+def append_new_lines(sink: str):
+    """The function that adds a micro-batch's new lines to the table at ``sink``."""
+    def append(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        lines = (batch.dropDuplicates(["purchase_id"]).withColumn("channel", F.lower(F.trim("channel")))
+                 .select(*PURCHASE_LINE_COLUMNS).withColumn("arrival_date", F.to_date("ingested_at")))
+        if number:  # the first batch makes the table
+            dates = [r[0] for r in lines.select("arrival_date").distinct().collect()]
+            stored = spark.read.schema(STORED_LINES).parquet(sink).where(F.col("arrival_date").isin(dates) & (F.col("batch") < number))
+            lines = lines.join(stored.select("purchase_id"), "purchase_id", "left_anti")
+        (lines.withColumn("batch", F.lit(number).cast("long")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("arrival_date", "batch").parquet(sink))
 
-def purchase_line_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Streaming DataFrame of first arrivals of purchase lines, channel normalised."""
-    raw = (spark.readStream.schema(SCHEMAS["purchases"]).option("maxFilesPerTrigger", files_per_batch)
-           .parquet(landing))
-    # Watermarks need a zoned timestamp; the arrival time is read as UTC.
-    arrival = raw.withColumn("__arrival", F.to_utc_timestamp(F.col("ingested_at").cast("timestamp"), "UTC"))
-    first = arrival.withWatermark("__arrival", DEDUP_HORIZON).dropDuplicatesWithinWatermark(["purchase_id"])
-    return first.withColumn("channel", F.lower(F.trim("channel"))).select(*PURCHASE_LINE_COLUMNS)
+    return append
 
 
 def start_purchase_ingest(spark: SparkSession, landing: str, sink: str, checkpoint: str,
                           files_per_batch: int = 1) -> StreamingQuery:
-    """Process every landing file not yet processed (``availableNow``) and
-    append the new lines to the Parquet table at ``sink``."""
-    return (purchase_line_stream(spark, landing, files_per_batch).writeStream
-            .format("parquet").outputMode("append")
-            .option("path", sink).option("checkpointLocation", checkpoint)
+    """Process every landing file not yet processed (``availableNow``) and add
+    the new lines to the table at ``sink``."""
+    raw = spark.readStream.schema(SCHEMAS["purchases"]).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    return (raw.writeStream.foreachBatch(append_new_lines(sink)).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
 def read_line_table(spark: SparkSession, sink: str) -> DataFrame:
-    """The committed lines of the sink (the file sink's log lists only
-    committed files)."""
-    return spark.read.parquet(sink).select(*PURCHASE_LINE_COLUMNS)
+    """The lines stored so far."""
+    return spark.read.schema(STORED_LINES).parquet(sink).select(*PURCHASE_LINE_COLUMNS)
