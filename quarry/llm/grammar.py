@@ -12,6 +12,7 @@ overlap: no symbol is the left half of one pair and the right half of another.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -33,16 +34,27 @@ class Grammar:
         own[new] = self.lengths[symbols[new] - self.first]
         return own
 
-    def expand(self, symbols: np.ndarray) -> np.ndarray:
-        """The ids that ``symbols`` stand for.  Each pass opens every symbol."""
-        while len(self.rules) and (new := symbols >= self.first).any():
+    @cached_property
+    def _expansions(self) -> tuple[np.ndarray, np.ndarray]:
+        """The ids that each id and symbol stands for, one after the other, and
+        where each begins."""
+        symbols = np.arange(self.first + len(self.rules), dtype=np.int32)
+        starts = np.cumsum(self._widths(symbols)) - self._widths(symbols)
+        while (new := symbols >= self.first).any():  # each pass opens every symbol
             ends = np.cumsum(1 + new)
             out = np.empty(int(ends[-1]), dtype=np.int32)
             out[ends[~new] - 1] = symbols[~new]
             pairs = self.rules[symbols[new] - self.first]
             out[ends[new] - 2], out[ends[new] - 1] = pairs[:, 0], pairs[:, 1]
             symbols = out
-        return symbols
+        return symbols, starts
+
+    def expand(self, symbols: np.ndarray) -> np.ndarray:
+        """The ids that ``symbols`` stand for."""
+        flat, starts = self._expansions
+        widths = self._widths(symbols)
+        ends = np.cumsum(widths)
+        return flat[np.repeat(starts[symbols] - ends + widths, widths) + np.arange(widths.sum())]
 
     def ids(self) -> np.ndarray:
         return self.expand(self.sequence)

@@ -17,6 +17,7 @@ from __future__ import annotations
 import functools
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
-from quarry.llm.grammar import Grammar, compress
+from quarry.llm import grammar
+from quarry.llm.grammar import Grammar
 from quarry.session import ship_package
 
 BLOCK_TOKENS = 1 << 20
@@ -40,11 +43,15 @@ _KIND = T.StructType([
     T.StructField("rule_lengths", T.BinaryType()), T.StructField("sequence", T.BinaryType())])
 
 
-def _word_and_marks(piece: str) -> tuple[str, ...]:
-    """A piece in the parts that are encoded: marks at its end stand alone."""
-    piece = piece.lower() if piece.isascii() else piece
-    word = piece.rstrip(".,;:!?")
-    return (word, piece[len(word):]) if word != piece and word[-1:].isalnum() else (piece,)
+LETTERS = "[a-zß-öø-ÿ]+"  # lower-case words of these need no preparation before the model
+
+
+def _stretches_of(flat: np.ndarray, sizes: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``flat`` holds one stretch of ``sizes[i]`` numbers for each code i.  Returns the
+    stretches of ``codes`` one after the other, and their sizes."""
+    counts = sizes[codes]
+    ends = np.cumsum(counts)
+    return flat[np.repeat((np.cumsum(sizes) - sizes)[codes] - ends + counts, counts) + np.arange(counts.sum())], counts
 
 
 class Encoder:
@@ -60,46 +67,47 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.vocabulary = self.tokenizer.get_vocab_size(with_added_tokens=True)
+        # the same vocabulary for lower-case words of Latin letters, which need no other preparation
+        self.words = Tokenizer(self.tokenizer.model)
+        self.words.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.ends_word = np.zeros(self.vocabulary, dtype=bool)
+        suffix = self.tokenizer.model.end_of_word_suffix
+        self.ends_word[[i for token, i in self.words.get_vocab().items() if token.endswith(suffix)]] = True
         self.pieces: dict[str, bytes] = {}
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Ids of each word, all words encoded as one text where possible."""
-        whole = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        starts = np.flatnonzero(np.diff(np.array(whole.word_ids, dtype=np.int64), prepend=-1))
-        if len(starts) != len(words):  # a word that the tokenizer splits
-            return [np.array(e.ids, dtype="<i4").tobytes() for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
-        raw, ends = np.array(whole.ids, dtype="<i4").tobytes(), [*starts[1:].tolist(), len(whole.ids)]
-        return [raw[4 * a:4 * b] for a, b in zip(starts.tolist(), ends)]
-
-    def _learn(self, pieces: set[str]) -> None:
-        parts = {p: _word_and_marks(p) for p in pieces}
-        new = {x for own in parts.values() for x in own if x not in self.pieces}
-        words = [x for x in new if x.isalpha()]
-        for i in range(0, len(words), 64):
-            self.pieces.update(zip(words[i:i + 64], self._encode_words(words[i:i + 64])))
-        others = [x for x in new if not x.isalpha()]
+    def _learn_words(self, words: list[str]) -> None:
+        """Keep the ids of new words, encoded as a few texts: a word's last id tells its end."""
+        texts = [" ".join(words[i:i + 64]) for i in range(0, len(words), 64)]
+        ids = np.fromiter(chain.from_iterable(e.ids for e in self.words.encode_batch_fast(texts, add_special_tokens=False)), dtype="<i4")
+        raw, ends = ids.tobytes(), (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+        self.pieces.update(zip(words, map(raw.__getitem__, map(slice, [0, *ends], ends))))
+
+    def _ids_of(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of different pieces one after the other, and how many each has."""
+        if len(self.pieces) > CACHED_PIECES:
+            self.pieces = {}
+        plain = pc.match_substring_regex(pieces, f"^{LETTERS}$")
+        self._learn_words([w for w in pieces.filter(plain).to_numpy(zero_copy_only=False).tolist() if w not in self.pieces])
+        others = [x for x in pieces.filter(pc.invert(plain)).to_pylist() if x not in self.pieces]
         for x, got in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
             self.pieces[x] = np.array(got.ids, dtype="<i4").tobytes()
-        for p, own in parts.items():
-            self.pieces[p] = b"".join(map(self.pieces.__getitem__, own))
+        own = list(map(self.pieces.__getitem__, pieces.to_numpy(zero_copy_only=False).tolist()))
+        return np.frombuffer(b"".join(own), dtype="<i4"), np.fromiter(map(len, own), dtype=np.int64, count=len(own)) // 4
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after the other, and how many each text has.
         A null text has none."""
         lists = pc.ascii_split_whitespace(texts.fill_null(""))
         coded = lists.flatten().dictionary_encode()
-        pieces, codes = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
-        if len(self.pieces) > CACHED_PIECES:
-            self.pieces = {}
-        self._learn({p for p in pieces if p not in self.pieces})
-        own = list(map(self.pieces.__getitem__, pieces))
-        flat, sizes = np.frombuffer(b"".join(own), dtype="<i4"), np.fromiter(map(len, own), dtype=np.int64, count=len(own)) // 4
-        # every occurrence of a piece takes its stretch of the pieces' ids
-        counts = sizes[codes]
-        ends = np.concatenate([[0], np.cumsum(counts)])
-        shift = (np.cumsum(sizes) - sizes)[codes] - ends[:-1]
-        edges = ends[np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)]
-        return flat[np.repeat(shift, counts) + np.arange(ends[-1])], np.diff(edges)
+        # marks at the end of a word stand alone, so that the word is encoded once for all marks
+        cut = pc.extract_regex(pc.ascii_lower(coded.dictionary), f"^(?P<word>{LETTERS})(?P<marks>[[:punct:]]*)$")
+        words, marks = pc.coalesce(pc.struct_field(cut, "word"), coded.dictionary), pc.struct_field(cut, "marks").fill_null("")
+        parts = pa.concat_arrays([words, marks]).dictionary_encode()
+        ids, sizes = _stretches_of(*self._ids_of(parts.dictionary), parts.indices.to_numpy().reshape(2, -1).T.ravel())
+        ids, sizes = _stretches_of(ids, sizes.reshape(-1, 2).sum(axis=1), coded.indices.to_numpy())
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        edges = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)
+        return ids, np.diff(ends[edges])
 
 
 @functools.cache
@@ -114,7 +122,7 @@ def _number_kind(symbols: int) -> str:
 
 
 def _block(part: int, block: int, docs: list, ids: np.ndarray, sizes: np.ndarray, vocabulary: int) -> dict:
-    g = compress(ids, vocabulary)
+    g = grammar.compress(ids, vocabulary)
     return {"part": part, "block": block, "n_tokens": len(ids), "doc_ids": docs, "doc_tokens": sizes.tolist(),
             "first_symbol": g.first, "rules": g.rules.astype("<i4").tobytes(), "rule_lengths": g.lengths.astype("<i8").tobytes(),
             "sequence": g.sequence.astype(_number_kind(g.first + len(g.rules))).tobytes()}
