@@ -161,6 +161,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
                 ids = np.insert(ids, np.cumsum(sizes), end_id)
                 yield pa.RecordBatch.from_pylist([_block(part, block, rows.column(0).to_pylist(), ids, sizes + 1, own.vocabulary)], schema=schema)
                 block += 1
+                for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+                    pool.release_unused()  # workers stay alive between tasks
 
     ordered = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(blocks, _KIND).write.parquet(os.path.join(path, "blocks"))
