@@ -160,6 +160,26 @@ def roc_curve(df: DataFrame, label: str, score: str) -> DataFrame:
         "threshold", "tpr", "fpr", "auc")
 
 
+def grouped_auc(df: DataFrame, group: str, score: str, label: str, ranges: int = 64) -> DataFrame:
+    """(group, auc): area under the ROC curve of each group's scores, ties
+    counting half; null where a group holds one class only.
+
+    Rows of equal score are counted first.  A group's scores are then cut into
+    ``ranges`` ranges that are summed up side by side and shifted by the totals
+    of the ranges below, so neither a tie nor a group stands in one task."""
+    per = df.where(F.col(score).isNotNull() & F.col(label).isNotNull()).groupBy(group, score).agg(
+        F.sum((F.col(label) == 1).cast("long")).alias("pos"), F.sum((F.col(label) != 1).cast("long")).alias("neg"))
+    cuts = per.groupBy(group).agg(F.percentile_approx(score, [i / ranges for i in range(1, ranges)]).alias("cuts"))
+    keyed = per.join(cuts, group).withColumn("range", F.size(F.filter("cuts", lambda c: c < F.col(score)))).drop("cuts")
+    below = Window.partitionBy(group).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = keyed.groupBy(group, "range").agg(F.sum("neg").alias("n")).select(
+        group, "range", F.coalesce(F.sum("n").over(below), F.lit(0)).alias("below"))
+    inside = Window.partitionBy(group, "range").orderBy(score).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = keyed.withColumn("upto", F.sum("neg").over(inside)).join(totals, [group, "range"])
+    wins = F.sum(F.col("pos") * (F.col("below") + F.col("upto") - F.col("neg") / 2))
+    return ranked.groupBy(group).agg(F.try_divide(wins, F.sum("pos") * F.sum("neg").cast("double")).alias("auc"))
+
+
 def binary_report(df: DataFrame, label: str, prediction: str, by: str | None = None,
                   all_name: str = "ALL") -> DataFrame:
     """Confusion counts, accuracy, per-class precision/recall/F1 and Matthews

@@ -18,8 +18,10 @@ from quarry.operators import pairwise as PW
 from quarry.operators import rules as R
 from quarry.operators import series as S
 from quarry.operators.common import global_row_number, ranked_within
+from quarry.operators.stats import grouped_auc
 from quarry.plans.learners import tree_rules_from
 from quarry.plans.models import fuzzy_risk, trapezoid
+from quarry.plans.retail import propensity_scores
 from quarry.sources.ingest import current_ratings_view, merge_ratings
 
 
@@ -92,6 +94,36 @@ def test_rules_match_brute_force(spark):
         assert all(math.isclose(a, b) for a, b in zip(got[k], v))
 
 
+def test_rules_of_a_large_set(spark):
+    whole = list(range(21))
+    sets = [(whole, 21, 90, 0.9)] + [([x for x in whole if x != i], 20, 100, 1.0) for i in whole] + [([i], 1, 100, 1.0) for i in whole]
+    df = spark.createDataFrame(sets, "itemset array<long>, size int, count long, support double")
+    rules = R.association_rules(df, 0.5).collect()
+    assert sorted(r["consequent"][0] for r in rules) == whole
+    assert all(len(r["antecedent"]) == 20 and math.isclose(r["confidence"], 0.9) for r in rules)
+
+
+def test_grouped_auc_matches_all_pairs(spark):
+    rng = np.random.default_rng(5)
+    rows = [(g, float(rng.integers(0, 40)) / 8, int(rng.random() < 0.4)) for g in ("a", "b") for _ in range(150)]
+    rows += [("a", 1.0, i % 2) for i in range(200)] + [("one class", 0.5, 1), ("a", None, 1)]
+    got = {r["g"]: r["auc"] for r in grouped_auc(spark.createDataFrame(rows, "g string, s double, y int"), "g", "s", "y").collect()}
+    for g in ("a", "b"):
+        pos, neg = ([s for k, s, y in rows if k == g and y == want and s is not None] for want in (1, 0))
+        assert math.isclose(got[g], sum((p > n) + (p == n) / 2 for p in pos for n in neg) / len(pos) / len(neg))
+    assert got["one class"] is None
+
+
+def test_propensity_follows_a_rare_item(spark):
+    # target 1 is bought with the rare item 999 only; 400 other items are each more frequent
+    baskets = [(b, [10 + b % 400, 10 + (b + 1) % 400]) for b in range(2000)] + [(5000 + b, [1, 999]) for b in range(4)] + [(6000, [2, 10])]
+    train = spark.createDataFrame(baskets, "basket_id long, items array<long>")
+    test = spark.createDataFrame([(1, [999]), (2, [10, 11]), (3, [1, 12]), (4, [7777])], train.schema)
+    got = {(r["basket_id"], r["item_id"]): r for r in propensity_scores(train, test, [1, 2], 2).collect()}
+    assert got[1, 1]["rank"] == 1 and got[1, 1]["probability"] > 10 * got[2, 1]["probability"]
+    assert set(got) == {(1, 1), (1, 2), (2, 1), (2, 2), (3, 2), (4, 1), (4, 2)}
+
+
 def test_fire_rules_scores_by_max_confidence(spark):
     rules = spark.createDataFrame(
         [([1], [2, 3], 0.2, 0.9, 1.0), ([1, 4], [3], 0.1, 0.95, 1.0), ([5], [6], 0.1, 0.8, 1.0),
