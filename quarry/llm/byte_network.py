@@ -104,14 +104,18 @@ class ByteNetwork:
 def train(runs: list[bytes], target: np.ndarray, labels: list[str], steps: int = 200, batch: int = 256,
           rate: float = 0.01, hidden: int = 16, seed: int = 5) -> ByteNetwork:
     """Train on runs with one label each, which holds at all their positions.
+    Every label that has runs is drawn equally often.
     The draws are seeded: the same runs give the same network."""
     net, draw = ByteNetwork(labels, hidden, seed), np.random.default_rng(seed)
     if not runs or len(labels) < 2:
         return net
     codes, sizes = as_matrix(runs)
+    by_label, counts = np.argsort(target, kind="stable"), np.bincount(target, minlength=len(labels))
+    starts, present = np.cumsum(counts) - counts, np.flatnonzero(counts)
     mean, spread = ({k: np.zeros_like(v) for k, v in net.weights.items()} for _ in range(2))
     for t in range(1, steps + 1):
-        own = draw.integers(0, len(runs), batch)
+        label = draw.choice(present, batch)
+        own = by_label[starts[label] + draw.integers(0, counts[label])]
         width = int(sizes[own].max())
         _, slopes = net.slopes(codes[own, :width], sizes[own], target[own])
         size = np.sqrt(sum(float((g * g).sum()) for g in slopes.values()))

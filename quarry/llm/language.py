@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.llm.byte_network import WIDTH, ByteNetwork, as_matrix, train
-from quarry.llm.samples import choose_labels, with_texts
+from quarry.llm.samples import choose_of_each_label, with_texts
 from quarry.session import ship_package
 
-SAMPLE_ROWS = 2_000   # most labelled documents that the network is trained on
+LANGUAGE_ROWS = 200   # most documents of each language that the network is trained on
 RUNS_PER_TEXT = 100   # most runs of a training document, evenly spaced over it
 UNKNOWN = "und"
 SCORED = T.StructType([T.StructField("lang", T.StringType()), T.StructField("score", T.DoubleType())])
@@ -40,10 +40,10 @@ def runs_of(text: str | None) -> list[bytes]:
     return out
 
 
-def fit_language(docs: DataFrame, label: str = "lang", limit: int = SAMPLE_ROWS) -> ByteNetwork:
-    """Train on at most ``limit`` documents with a label, at most
+def fit_language(docs: DataFrame, label: str = "lang", limit: int = LANGUAGE_ROWS) -> ByteNetwork:
+    """Train on at most ``limit`` documents of each label, at most
     ``RUNS_PER_TEXT`` runs of each.  Null labels are left out; the network knows
-    the labels that occur, and without any it knows none."""
+    all labels that occur, however rare, and without any it knows none."""
     ship_package(docs.sparkSession)
 
     @F.arrow_udf(T.ArrayType(T.BinaryType()))
@@ -51,10 +51,11 @@ def fit_language(docs: DataFrame, label: str = "lang", limit: int = SAMPLE_ROWS)
         own = [runs_of(t.as_py()) for t in texts]
         return pa.array([r[::-(-len(r) // RUNS_PER_TEXT) or 1] for r in own], type=pa.list_(pa.binary()))
 
-    rows = with_texts(docs, choose_labels(docs, label, limit)).select(spaced_runs("text").alias("runs"), "label").collect()
+    rows = with_texts(docs, choose_of_each_label(docs, label, limit)).select(spaced_runs("text").alias("runs"), "label").collect()
     labels = sorted({r.label for r in rows})
     pairs = sorted((bytes(run), labels.index(r.label)) for r in rows for run in r.runs)
-    return train([run for run, _ in pairs], np.array([y for _, y in pairs], dtype=np.int64), labels)
+    return train([run for run, _ in pairs], np.array([y for _, y in pairs], dtype=np.int64), labels,
+                 steps=max(200, 50 * len(labels)))
 
 
 def _run_scores(net: ByteNetwork, runs: list[bytes]) -> np.ndarray:
