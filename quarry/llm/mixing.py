@@ -113,23 +113,26 @@ def choose_counts(goal: int, lengths: np.ndarray, counts: np.ndarray) -> np.ndar
 
 
 def mix_to_weights(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3), seed: int = 17, id_col: str = "doc_id",
-                   source_col: str = "source", text_col: str = "text") -> DataFrame:
+                   source_col: str = "source", text_col: str = "text", with_rows: bool = False) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``source``, ``size`` (words),
     ``source_size``, ``target`` (its source's budget) and ``copies`` (how often
-    the mix takes the document, 0 to 3).
+    the mix takes the document, 0 to 3); ``with_rows`` adds the row itself as the
+    struct ``row``.
 
     Documents without words are never taken.  Null is a source of its own, the
     last in order.  Repeated rows are counted and drawn as rows of their own;
-    among rows equal in id, source and size it is open which one is drawn.  An
-    empty table gives an empty result.  One row per source reaches the driver."""
+    among rows equal in id, source and size it is open which one is drawn.  Rows
+    without an id are drawn by a hash of their text.  An empty table gives an empty result.  One row per source reaches the driver."""
     spark = docs.sparkSession
     ship_package(spark)
     ensure_checkpoint_dir(spark)
     source = F.col(source_col).cast("string")
+    kept = ["row"] if with_rows else []
+    drawn_by = F.when(F.col(id_col).isNull(), F.xxhash64(text_col, F.lit(seed))).otherwise(F.xxhash64(id_col, F.lit(seed)))
     rows = docs.select(
         F.col(id_col).alias("doc_id"), source.alias("source"), word_count(F.col(text_col)).alias("size"),
         F.coalesce(F.concat(F.lit("="), source), F.lit("null")).alias("key"),  # a key that is never null
-        F.shiftrightunsigned(F.xxhash64(id_col, F.lit(seed)), 1).alias("draw")).checkpoint()
+        F.shiftrightunsigned(drawn_by, 1).alias("draw"), *(F.struct(*docs.columns).alias(name) for name in kept)).checkpoint()
     by_length = rows.groupBy("key", "size").agg(F.first("source").alias("source"), F.count(F.lit(1)).alias("n")).checkpoint()
     totals = {r.source: int(r.words) for r in
               by_length.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("words")).collect()}
@@ -152,13 +155,11 @@ def mix_to_weights(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3), seed: in
                            F.shiftright("draw", 51), name="rank")
     copies = F.col("whole") + (F.col("rank") <= F.col("extra")).cast("long")
     return ranked.join(chosen, ["key", "size"]).select(
-        "doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
+        "doc_id", "source", "size", "source_size", "target", copies.alias("copies"), *kept)
 
 
 def take_mix(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3), seed: int = 17) -> DataFrame:
-    """The mixed corpus: each row of ``docs`` as often as the mix takes it.
-    Rows repeated under one id share the largest number of copies among them;
-    rows without an id are left out."""
-    mixed = mix_to_weights(docs, cycle, seed).groupBy("doc_id").agg(F.max("copies").alias("__copies")).where("__copies > 0")
-    copies = F.explode(F.sequence(F.lit(1), F.col("__copies")))
-    return docs.join(mixed, "doc_id").withColumn("__copy", copies).select(*docs.columns)
+    """The mixed corpus: each row of ``docs`` as often as the mix takes it, also
+    rows without an id and rows repeated under one id."""
+    mixed = mix_to_weights(docs, cycle, seed, with_rows=True).where("copies > 0")
+    return mixed.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

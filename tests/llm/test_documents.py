@@ -195,6 +195,16 @@ def test_mix_meets_every_budget(spark):
     assert mixing.mix_to_weights(docs.where("false")).count() == 0
 
 
+def test_mix_takes_rows_with_missing_and_repeated_ids(spark):
+    rows = [((None, 7, i)[i % 3], " ".join([f"w{i}"] * (1 + i % 20)), "ab"[i % 2]) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    target = {r.source: r.target for r in mixing.mix_to_weights(docs).select("source", "target").distinct().collect()}
+    taken = mixing.take_mix(docs).collect()
+    assert {tuple(r) for r in taken} <= set(rows)
+    for source in "ab":
+        assert abs(sum(len(r.text.split()) for r in taken if r.source == source) - target[source]) <= 1
+
+
 # classifiers
 
 def test_additive_model_learns_single_features_and_a_pair():
