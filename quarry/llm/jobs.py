@@ -9,9 +9,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontaminate, fuzzy_passages, hamming_search, hash_tree, language, mixing, quality, simhash, token_store, toxicity
+from quarry.llm import (conversation_repair, decontaminate, fuzzy_passages, hamming_search, hash_tree, language, mixing, page_template,
+                        periodic_runs, quality, simhash, token_store, toxicity)
 from quarry.llm.samples import fold
-from quarry.session import scratch_path
+from quarry.session import scratch_path, ship_package
 from quarry.sources.tables import read_table
 
 
@@ -104,3 +105,35 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     codes = read_table(spark, root, "embeddings").select("vec_id", hamming_search.sign_code(F.col("embedding")).alias("code"))
     found = hamming_search.nearest_codes(codes, codes.where("vec_id % 20 = 0"), k=10, id_col="vec_id")
     return found.select(F.col("query_id").alias("vec_id"), "rank", F.col("id").alias("neighbour_id"), "distance")
+
+
+def main_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article of every page, without what surrounds it."""
+    found = page_template.extract_articles(read_table(spark, root, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def conversation_report(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of every conversation in ``conversations``, which
+    may hold ids that have no turns left in ``turns``."""
+    found = conversation_repair.report_repairs(conversation_repair.repair_conversations(turns))
+    ids = conversations.select(F.col("conv_id").alias("id")).distinct()
+    counts = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+    return ids.join(found, F.col("id").eqNullSafe(F.col("conv_id")), "left").select(
+        F.col("id").alias("conv_id"), *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts),
+        F.coalesce("audit", F.lit("")).alias("audit"), F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the one that repeats most
+    often, and checksums of all runs and of the text without the repetitions."""
+    ship_package(docs.sparkSession)
+    found = docs.select("doc_id", periodic_runs.periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.runs", "found.collapsed")
+    # runs are in order of start and period, so an earlier one wins a tie
+    most = F.expr("aggregate(runs, get(runs, 0), (best, r) -> "
+                  "if(r.length * best.period > best.length * r.period, r, best))")
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
