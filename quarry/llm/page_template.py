@@ -83,6 +83,7 @@ def deduce_templates(pages: DataFrame, url: str = "url", html: str = "html") ->
     hosts = rows.groupBy("host").agg(F.count(F.lit(1)).alias("pages"), F.approx_count_distinct("key").alias("different"))
     tokens = rows.select("host", F.explode(_marked_tokens("html", "key")).alias("t")).groupBy("host", "t.token").agg(
         F.count(F.lit(1)).alias("n"), F.expr("bit_xor(t.mark)").alias("vector"), F.avg("t.place").alias("place"))
+    tokens = tokens.where(F.col("n") >= LEAST_PAGES / 2)  # too few for any template, and most tokens: text that occurs once
     common = tokens.join(hosts.where(F.col("different") >= LEAST_PAGES), "host").where("2 * n >= pages")
     classes = common.groupBy("host", "n", "vector").agg(
         F.array_sort(F.collect_list(F.struct("place", "token"))).alias("tokens"), F.count_if(F.expr("token % 2 = 0")).alias("tags"))
