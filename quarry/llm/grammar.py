@@ -5,8 +5,8 @@ symbols, again and again, until no pair is frequent.  Each new symbol is a rule
 (left, right) over ids and earlier symbols.  With the number of ids that every
 symbol stands for, any range of ids can be read without expanding the rest.
 
-In one pass all frequent pairs are replaced together whose places cannot
-overlap: no symbol is the left half of one pair and the right half of another.
+In one pass every frequent pair is replaced wherever no more frequent pair
+overlaps it, so a few dozen passes do the work of thousands of single rules.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from functools import cached_property
 
 import numpy as np
 
-SYMBOLS = 1024     # a pass looks at pairs among so many of the most frequent symbols
-LEAST_SHARE = 4096  # a pair is frequent if it makes up one place in so many
+LEAST_COUNT = 4  # a pair is frequent if a pass can replace it in so many places; a rule costs as much as two ids
+SLOT_BITS = 18   # pairs are counted in so many slots first; those that end up too rare are found by exact counts
 
 
 @dataclass(frozen=True)
@@ -68,45 +68,48 @@ class Grammar:
         return self.expand(self.sequence[a:b])[start - before:stop - before]
 
 
-def _apart(pairs: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Frequent pairs, most frequent first, whose places cannot overlap."""
-    left, right = np.nonzero(pairs >= least)
-    order = np.argsort(-pairs[left, right], kind="stable")
-    lefts, rights, chosen = set(), set(), []
-    for a, b in zip(left[order].tolist(), right[order].tolist()):
-        if a != b and a not in rights and b not in lefts:
-            lefts.add(a)
-            rights.add(b)
-            chosen.append((a, b))
-    chosen = np.array(chosen, dtype=np.int64).reshape(-1, 2)
-    return chosen[:, 0], chosen[:, 1]
+def _best_places(pairs: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the ``places`` hold frequent pairs, and which of those to replace now:
+    no two that overlap.  A pair gives way to a more frequent one that overlaps it."""
+    slots = ((pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+    counts = np.bincount(slots, minlength=1 << SLOT_BITS)  # never too low
+    frequent = np.flatnonzero((counts >= LEAST_COUNT)[slots])
+    if not len(frequent):
+        return frequent, frequent
+    slots, places = slots[frequent], places[frequent]
+    weight = (counts[slots] << SLOT_BITS) + slots  # the slot decides between pairs of equal count
+    touching = np.diff(places) == 1
+    less = np.full(1, False)
+    beaten = np.concatenate([less, touching & (weight[:-1] > weight[1:])]) | np.concatenate([touching & (weight[1:] > weight[:-1]), less])
+    tied = np.concatenate([less, touching & (weight[1:] == weight[:-1])])
+    if tied.any():  # a symbol repeated over and over: every other place, if none is beaten before it
+        index = np.arange(len(places))
+        first = np.maximum.accumulate(np.where(tied, 0, index))
+        beaten |= beaten[first] | ((index - first) % 2 == 1)
+    return frequent, frequent[~beaten]
 
 
 def compress(ids: np.ndarray, vocabulary: int) -> Grammar:
     """The grammar of a block of ids, all below ``vocabulary``.  An empty block,
     or one without frequent pairs, has no rules."""
-    seq, rules, width = ids.astype(np.int32), [np.empty((0, 2), dtype=np.int32)], np.ones(vocabulary, dtype=np.int64)
-    while len(seq) > 1:
-        least = max(2, len(seq) // LEAST_SHARE)
-        counts = np.bincount(seq, minlength=len(width))
-        top = np.argsort(-counts, kind="stable")[:SYMBOLS]
-        top = top[counts[top] >= least]
-        # every place is numbered by the ranks of its two symbols; rare symbols share the last rank
-        rank, size = np.full(len(width), len(top), dtype=np.int32), len(top) + 1
-        rank[top] = np.arange(len(top), dtype=np.int32)
-        ranks = rank[seq]
-        places = ranks[:-1] * np.int32(size) + ranks[1:]
-        left, right = _apart(np.bincount(places, minlength=size * size).reshape(size, size)[:-1, :-1], least)
-        if not len(left):
+    seq, rules, width = ids.astype(np.int64), [np.empty((0, 2), dtype=np.int32)], np.ones(vocabulary, dtype=np.int64)
+    places = np.arange(max(0, len(seq) - 1))  # where frequent pairs can start: rare ones never become frequent
+    while len(places):
+        pairs = seq[places] << 32 | seq[places + 1]
+        frequent, best = _best_places(pairs, places)
+        found, which, counts = np.unique(pairs[best], return_inverse=True, return_counts=True)
+        often = counts >= LEAST_COUNT
+        if not often.any():
             break
-        symbol = np.zeros(size * size, dtype=np.int32)
-        symbol[left * size + right] = len(width) + np.arange(len(left))
-        new = symbol[places]
-        at = np.flatnonzero(new)
-        seq[at] = new[at]
-        keep = np.ones(len(seq), dtype=bool)
+        symbol = np.where(often, len(width) + np.cumsum(often) - 1, -1)[which]
+        at = places[best][symbol >= 0]
+        seq[at] = symbol[symbol >= 0]
+        keep, near = np.ones(len(seq), dtype=bool), np.zeros(len(seq), dtype=bool)
         keep[at + 1] = False
+        near[places[frequent]] = near[at] = near[np.maximum(at - 1, 0)] = True
         seq = seq[keep]
-        rules.append(np.stack([top[left], top[right]], axis=1).astype(np.int32))
-        width = np.concatenate([width, width[top[left]] + width[top[right]]])
-    return Grammar(vocabulary, np.concatenate(rules), width[vocabulary:], seq)
+        places = np.flatnonzero(near[keep][:-1])
+        left, right = found[often] >> 32, found[often] & 0xFFFFFFFF
+        rules.append(np.stack([left, right], axis=1).astype(np.int32))
+        width = np.concatenate([width, width[left] + width[right]])
+    return Grammar(vocabulary, np.concatenate(rules), width[vocabulary:], seq.astype(np.int32))

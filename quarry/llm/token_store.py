@@ -33,7 +33,7 @@ from quarry.llm import grammar
 from quarry.llm.grammar import Grammar
 from quarry.session import ship_package
 
-BLOCK_TOKENS = 1 << 20
+BLOCK_TOKENS = 1 << 19
 END_ID = 1
 CACHED_PIECES = 100_000
 _KIND = T.StructType([
@@ -65,7 +65,6 @@ class Encoder:
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.vocabulary = self.tokenizer.get_vocab_size(with_added_tokens=True)
         # the same vocabulary for lower-case words of Latin letters, which need no other preparation
         self.words = Tokenizer(self.tokenizer.model)
