@@ -17,7 +17,7 @@ from functools import cached_property
 import numpy as np
 
 LEAST_COUNT = 4  # a pair is frequent if a pass can replace it in so many places; a rule costs as much as two ids
-SLOT_BITS = 18   # pairs are counted in so many slots first; those that end up too rare are found by exact counts
+SLOT_BITS = 20   # pairs are counted in so many slots first; those that end up too rare are found by exact counts
 
 
 @dataclass(frozen=True)

@@ -35,7 +35,7 @@ from quarry.session import ship_package
 
 BLOCK_TOKENS = 1 << 19
 END_ID = 1
-CACHED_PIECES = 100_000
+CACHED_PIECES = 300_000
 _KIND = T.StructType([
     T.StructField("part", T.IntegerType()), T.StructField("block", T.IntegerType()), T.StructField("n_tokens", T.LongType()),
     T.StructField("doc_ids", T.ArrayType(T.LongType())), T.StructField("doc_tokens", T.ArrayType(T.LongType())),
