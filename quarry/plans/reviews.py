@@ -248,7 +248,7 @@ def lexicon_table(spark: SparkSession, root: str) -> DataFrame:
 def lexicon_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = corpus(spark, root).select("review_id", "stars", "tokens")
     hits = token_rows(docs).join(lexicon_table(spark, root), "token").groupBy("review_id").agg(
-        F.sum("score").alias("score"), F.count(F.lit(1)).alias("matched"))
+        F.round(F.sum("score"), 12).alias("score"), F.count(F.lit(1)).alias("matched"))  # scores that cancel out give 0
     out = docs.select("review_id", "stars").join(hits, "review_id", "left").fillna({"score": 0.0, "matched": 0})
     pol = F.when(F.col("score") > 0, "positive").when(F.col("score") < 0, "negative").otherwise("neutral")
     return out.withColumn("polarity", pol)
