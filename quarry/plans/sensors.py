@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import holdout_flag
+from quarry.operators import markov
 from quarry.operators import series as S
 from quarry.session import scratch_path
 from quarry.sources.tables import read_table
@@ -24,6 +25,7 @@ from quarry.sources.tables import read_table
 SEED = 42
 KEYS = ["record_id", "channel"]
 WINDOW = 128
+CHANNELS = 9
 
 
 def assembled(spark: SparkSession, root: str) -> DataFrame:
@@ -181,3 +183,27 @@ SELECT record_id, channel, CAST(n AS INTEGER) AS n_valid,
             ELSE list_concat(v, list_transform(range(10 - n), lambda i: v[n])) END AS "values"
 FROM k
 """
+
+
+def recording_steps(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled recordings whose nine channels are complete, as one series of steps:
+    the nine values of the first position, of the second and so on."""
+    labels = read_table(spark, root, "sensor_records").where(F.col("activity").isNotNull()).select(
+        "record_id", F.col("activity").alias("label")).dropDuplicates(["record_id"])
+    channels = complete(spark, root).groupBy("record_id").agg(
+        F.array_sort(F.collect_list(F.struct("channel", "values"))).alias("c")).where(F.size("c") == CHANNELS)
+    positions = F.sequence(F.lit(0), F.lit(WINDOW - 1))
+    steps = F.flatten(F.transform(positions, lambda t: F.transform("c.values", lambda v: F.get(v, t))))
+    return channels.join(labels, "record_id").select("record_id", "label", steps.alias("series"))
+
+
+def activity_sequence_models(spark: SparkSession, root: str, states: int = 4) -> DataFrame:
+    """Log likelihood of every test recording under one hidden-state sequence model per
+    activity; the most likely one is the prediction."""
+    data = recording_steps(spark, root).withColumn("is_test", holdout_flag(SEED, 5, 1, "record_id")).persist()
+    models = markov.fit_models(data.where(~F.col("is_test")), WINDOW, states)
+    scored = markov.score_models(data.where("is_test"), models, WINDOW)
+    best = F.array_max(F.transform("scores.log_likelihood", lambda v: v))
+    first = F.array_position("scores.log_likelihood", best) - 1  # the scores are in order of names
+    return scored.select("record_id", F.col("label").alias("activity"), first.alias("first"), F.posexplode("scores").alias("i", "s")).select(
+        "record_id", "activity", "s.candidate", "s.log_likelihood", (F.col("i") == F.col("first")).alias("predicted"))
