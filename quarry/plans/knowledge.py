@@ -55,6 +55,52 @@ def build_knowledge_graph(spark: SparkSession, root: str, out: str | None = None
     return spark.read.parquet(os.path.join(base, "edges"))
 
 
+def correction_log(spark: SparkSession, root: str) -> DataFrame:
+    """Edits of the graph in order: doubtful relations stand in for those made by hand.
+    Each has a number, an action, a name, a relation and a target."""
+    doubtful = records(spark, root, "relation").where(F.coalesce(F.col("confidence") <= LEAST_CONFIDENCE, F.lit(True)))
+    kind = F.col("record_id") % 4
+    action = (F.when(F.col("record_id") % 20 == 0, "delete node").when(kind == 1, "delete relation").when(kind == 2, "delete pair")
+              .otherwise("add"))
+    return doubtful.select(F.col("record_id").alias("edit"), action.alias("action"), "name",
+                           F.replace("label", F.lit(" "), F.lit("_")).alias("relation"), "target")
+
+
+def apply_edits(nodes: DataFrame, edges: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The graph after all edits of ``log``, in order of their numbers.
+
+    Nothing is replayed.  A deleted node never returns, so no edge at one survives.
+    Between the remaining nodes, an edge exists in the end if it was last added, or was
+    there from the start, after the last edit that deletes it.  ``edges`` keep the value of
+    ``added``; those that the log adds have it true."""
+    gone = log.where("action = 'delete node'").select("name").distinct()
+    kept = nodes.join(gone, "name", "left_anti")
+    adds = log.where("action = 'add' and name <> target").groupBy(F.col("name").alias("source"), "relation", "target").agg(F.max("edit").alias("last"))
+    both = edges.select("source", "relation", "target", "added", F.lit(None).cast("long").alias("last")).unionByName(
+        adds.select("source", "relation", "target", F.lit(True).alias("added"), "last"))
+    every = both.groupBy("source", "relation", "target").agg(F.min("added").alias("added"), F.max("last").alias("last"))
+    leaving = log.where("action = 'delete relation'").groupBy(F.col("name").alias("source"), "relation").agg(F.max("edit").alias("left"))
+    between = log.where("action = 'delete pair'").groupBy(F.col("name").alias("source"), "target").agg(F.max("edit").alias("parted"))
+    deleted = F.greatest("left", "parted")  # ignores missing values
+    final = every.join(leaving, ["source", "relation"], "left").join(between, ["source", "target"], "left").where(
+        deleted.isNull() | F.coalesce(F.col("last") > deleted, F.lit(False)))
+    names = kept.select("name").distinct()
+    for end in ("source", "target"):
+        final = final.join(names.withColumnRenamed("name", end), end, "left_semi")
+    return kept, final.select("source", "relation", "target", "added")
+
+
+def edit_graph(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the corrected graph's node and edge tables as a new version and return its
+    edges."""
+    base = out or scratch_path(spark, "knowledge_graph_edited")
+    nodes, edges = graph_tables(spark, root)
+    nodes, edges = apply_edits(nodes, edges.withColumn("added", F.lit(False)), correction_log(spark, root))
+    nodes.write.mode("overwrite").parquet(os.path.join(base, "nodes"))
+    edges.write.mode("overwrite").parquet(os.path.join(base, "edges"))
+    return spark.read.parquet(os.path.join(base, "edges"))
+
+
 def infer_relations(spark: SparkSession, root: str) -> DataFrame:
     """The graph with relatives and home places that follow from two steps.
 

@@ -5,11 +5,18 @@ per-frame class probabilities of video feeds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import os
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.hashing import seeded_md5
 from quarry.operators import boxes as B
-from quarry.operators.common import dedupe, ranked_within
+from quarry.operators.common import dedupe, global_row_number, ranked_within
+from quarry.operators.motion import BINS, BLOCK, motion_histograms
+from quarry.session import scratch_path
 from quarry.sources.tables import read_table
 
 # Detector classes, in the order of the score vector.
@@ -129,3 +136,61 @@ SELECT stream_id, seq, smoothed, predicted,
        coalesce(predicted <> lag(predicted) OVER (PARTITION BY stream_id ORDER BY seq), false) AS changed
 FROM p
 """
+
+
+def visual_records(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    """Clips, frames, images or points, each once."""
+    return dedupe(read_table(spark, root, "visual_records").where(F.col("kind") == kind), "media_id", "pos")
+
+
+def orientation_histograms(spark: SparkSession, root: str) -> DataFrame:
+    """How each clip moves: direction histograms per cell and block, averaged over its
+    frames.  Frames without motion data, or with data of another size, are left out."""
+    pixels = F.col("width") * F.col("height")
+    frames = visual_records(spark, root, "frame").where((F.size("flow_x") == pixels) & (F.size("flow_y") == pixels) & (pixels > 0))
+    values = frames.select("media_id", F.explode(motion_histograms("width", "height", "flow_x", "flow_y")).alias("v"))
+    return values.groupBy(F.col("media_id").alias("clip_id"), "v.block_y", "v.block_x", "v.cell", "v.bin").agg(F.avg("v.value").alias("value"))
+
+
+def _first_groups(groups: DataFrame, share: float) -> DataFrame:
+    """The first ``share`` of the groups, rounded down, in the order of a seeded hash."""
+    hashed = groups.withColumn("h", seeded_md5(42, "group_id"))
+    ranked = global_row_number(hashed, [F.col("h"), F.col("group_id")], F.conv(F.substring("h", 1, 8), 16, 10).cast("double"), name="place").persist()
+    return ranked.where(F.col("place") <= int(share * ranked.count() + 1e-9)).select("group_id")
+
+
+def _dense(value_at: Column, size: int) -> Column:
+    """A vector from a map of places to values; missing places are 0."""
+    return array_to_vector(F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.coalesce(F.try_element_at(value_at, i), F.lit(0.0))))
+
+
+def action_recognition(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Predicted action of clips from groups that the classifier never saw.
+
+    The folder ``out`` receives the predictions and their confusion matrix."""
+    base = out or scratch_path(spark, "actions")
+    clips = visual_records(spark, root, "clip").where("label is not null").select(F.col("media_id").alias("clip_id"), "group_id", "label")
+    moves = orientation_histograms(spark, root).persist()
+    far_y, far_x = moves.agg(F.max("block_y"), F.max("block_x")).first()
+    schema = "clip_id long, action string, predicted string"
+    if far_y is None:
+        return spark.createDataFrame([], schema)
+    place = ((F.col("block_y") * (far_x + 1) + F.col("block_x")) * BLOCK ** 2 + F.col("cell")) * BINS + F.col("bin")
+    rows = moves.groupBy("clip_id").agg(F.map_from_entries(F.collect_list(F.struct(place.alias("i"), "value"))).alias("m")).join(clips, "clip_id")
+    rows = rows.select("clip_id", "group_id", "label", _dense(F.col("m"), (far_y + 1) * (far_x + 1) * BLOCK ** 2 * BINS).alias("features")).persist()
+    train_groups = _first_groups(rows.select("group_id").distinct(), 0.8)
+    train = rows.join(train_groups, "group_id", "left_semi")
+    actions = sorted(r.label for r in train.select("label").distinct().collect())  # the actions are a short list
+    if not actions:
+        return spark.createDataFrame([], schema)
+    number = F.array_position(F.array(*map(F.lit, actions)), F.col("label")) - 1
+    test = rows.join(train_groups, "group_id", "left_anti")
+    if len(actions) == 1:
+        found = test.withColumn("prediction", F.lit(0))
+    else:
+        found = LogisticRegression(regParam=0.01, labelCol="y", family="multinomial").fit(train.withColumn("y", number.cast("double"))).transform(test)
+    predicted = F.element_at(F.array(*map(F.lit, actions)), F.col("prediction").cast("int") + 1)
+    found.select("clip_id", F.col("label").alias("action"), predicted.alias("predicted")).write.mode("overwrite").parquet(os.path.join(base, "predictions"))
+    result = spark.read.parquet(os.path.join(base, "predictions"))
+    result.groupBy("action", "predicted").agg(F.count(F.lit(1)).alias("clips")).write.mode("overwrite").parquet(os.path.join(base, "confusion"))
+    return result

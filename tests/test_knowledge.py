@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 
@@ -89,3 +90,50 @@ def test_pooled_descriptors(spark, tables):
     rows = [point(1, 1, [3.0, 4.0]), point(1, 0, [1.0, 2.0]), point(1, 0, [1.0, 2.0]), point(2, 0, None), point(3, 0, [5.0, 6.0])]
     got = {(r.image_id, r.mode): r.vector for r in knowledge.pool_descriptors(spark, tables(visual_records=rows)).collect()}
     assert got == {(1, "mean"): [2, 3], (1, "sum"): [4, 6], (1, "concat"): [1, 2, 3, 4], (3, "mean"): [5, 6], (3, "sum"): [5, 6], (3, "concat"): [5, 6]}
+
+
+def replay(nodes, edges, log):
+    """Applies every edit one after the other."""
+    nodes, edges = set(nodes), dict(edges)
+    for _, action, name, relation, target in sorted(log):
+        if action == "delete node":
+            nodes.discard(name)
+            edges = {e: a for e, a in edges.items() if name not in (e[0], e[2])}
+        elif action == "delete relation":
+            edges = {e: a for e, a in edges.items() if e[:2] != (name, relation)}
+        elif action == "delete pair":
+            edges = {e: a for e, a in edges.items() if (e[0], e[2]) != (name, target)}
+        elif {name, target} <= nodes and name != target:
+            edges.setdefault((name, relation, target), True)
+    return nodes, edges
+
+
+def test_edits_match_a_replay(spark):
+    draw = random.Random(4)
+    names, relations = "abcdefgh", "rst"
+    actions = ["delete node"] + ["delete relation", "delete pair"] * 4 + ["add"] * 12
+    node_table = spark.createDataFrame([(n, "PERSON") for n in names], "name string, label string")
+    for size in (0, 30, 120):
+        start = {(draw.choice(names), draw.choice(relations), draw.choice(names)) for _ in range(20)}
+        log = [(i, draw.choice(actions), draw.choice(names + "x"), draw.choice(relations), draw.choice(names)) for i in range(size)]
+        nodes, edges = replay(names, {e: False for e in start}, log)
+        frame = lambda part: spark.createDataFrame(part, "edit long, action string, name string, relation string, target string")
+        graph = (node_table, spark.createDataFrame([(*e, False) for e in start], "source string, relation string, target string, added boolean"))
+        once = knowledge.apply_edits(*graph, frame(log))
+        pieces = knowledge.apply_edits(*knowledge.apply_edits(*graph, frame(log[:size // 3])), frame(log[size // 3:]))
+        for found, exact in ((once, True), (pieces, False), (knowledge.apply_edits(*once, frame(log)), False)):
+            rows = {tuple(r)[:3]: r.added for r in found[1].select("source", "relation", "target", "added").collect()}
+            assert set(rows) == set(edges) and {r.name for r in found[0].collect()} == nodes
+            if exact:  # a start edge that was deleted and added again is no new one
+                assert rows == {e: e not in start for e in edges}
+
+
+def test_corrected_graph_is_stored(spark, tables, tmp_path):
+    doubts = [record(301, "relation", 9, name="Ann", label="father", target="x"), record(302, "relation", 9, name="Bob", label="x", target="Cat", confidence=0.2),
+              record(303, "relation", 9, name="Cat", label="works with", target="Dan", confidence=0.8), record(320, "relation", 9, name="Inn", label="x", target="x"),
+              record(304, "relation", 9, name="Cat", label="lives in", target="Inn"), record(307, "relation", 9, name="Cat", label="talked", target="Ann")]
+    root = tables(language_records=[r for r in family() if r[0] < 201] + doubts)
+    got = {(r.source, r.relation, r.target): r.added for r in knowledge.edit_graph(spark, root, str(tmp_path)).collect()}
+    assert got == {("Bob", "child", "Ann"): False, ("Bob", "spouse", "Eve"): False, ("Bob", "father", "Dan"): False, ("Ann", "talked", "Cat"): False,
+                   ("Cat", "talked", "Ann"): False, ("Eve", "talked", "Ann"): False, ("Cat", "works_with", "Dan"): True}
+    assert {r.name for r in spark.read.parquet(str(tmp_path / "nodes")).collect()} == {"Ann", "Bob", "Cat", "Dan", "Eve", "Rome"}
