@@ -8,9 +8,10 @@ are cheap and spread across tasks by ``sentence_id``.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, StringIndexer
+from pyspark.ml.feature import CountVectorizer, FeatureHasher, StringIndexer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -114,6 +115,37 @@ def aspect_tagger(spark: SparkSession, root: str) -> DataFrame:
         F.col("actual").alias("tag"), "precision", "recall", "f1", "support")
 
 
+FEATURE_NAMES = ["bias", "word", "pos_tag", "prev_pos", "next_pos", "is_title"]
+
+
+def tagger_weights(spark: SparkSession, root: str, strongest: int = 20) -> DataFrame:
+    """What an aspect tagger goes by: how often each tag follows each other one, and the
+    ``strongest`` weights that a linear tagger gives to features of a token."""
+    features = token_features(spark, root).persist()
+    w = Window.partitionBy("sentence_id").orderBy("pos")
+    steps = features.select(F.col("tag").alias("attribute"), F.lead("tag").over(w).alias("tag")).where("tag is not null")
+    steps = steps.groupBy("attribute", "tag").agg(F.count(F.lit(1)).alias("count"))
+    leaving = F.sum("count").over(Window.partitionBy("attribute"))  # one row per pair of tags
+    steps = steps.select(F.lit("transition").alias("kind"), "attribute", "tag", "count", (F.col("count") / leaving).alias("weight"))
+
+    named = features.select("tag", F.array(*(F.concat(F.lit(f"{n}="), F.col(n).cast("string")) for n in FEATURE_NAMES)).alias("names")).persist()
+    tags = sorted(r.tag for r in named.select("tag").distinct().collect())  # a short list
+    if len(tags) < 2:
+        return steps
+    counts = CountVectorizer(inputCol="names", outputCol="features", binary=True).fit(named)
+    label = (F.array_position(F.array(*map(F.lit, tags)), F.col("tag")) - 1).cast("double")
+    model = LogisticRegression(maxIter=50, regParam=0.01, family="multinomial").fit(counts.transform(named).withColumn("label", label))
+    weights = model.coefficientMatrix.toArray()
+    top = np.argsort(-weights, axis=None, kind="stable")[:strongest]
+    rows = [(counts.vocabulary[i % weights.shape[1]], tags[i // weights.shape[1]], float(weights.flat[i])) for i in top.tolist()]
+    best = spark.createDataFrame(rows, "attribute string, tag string, weight double")
+    held = named.select("tag", F.explode("names").alias("attribute")).join(F.broadcast(best), ["attribute", "tag"]).groupBy("attribute", "tag").agg(
+        F.count(F.lit(1)).alias("count"))
+    learned = best.join(held, ["attribute", "tag"], "left").select(
+        F.lit("feature").alias("kind"), "attribute", "tag", F.coalesce("count", F.lit(0)).cast("long").alias("count"), "weight")
+    return steps.unionByName(learned)
+
+
 # Reference SQL (DuckDB) of the frequent candidate aspects over the raw table.
 FREQUENT_ASPECTS_SQL = """
 WITH n AS (SELECT lower(token) AS aspect, sentence_id FROM tagged_tokens WHERE pos_tag LIKE 'NN%'),
