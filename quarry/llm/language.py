@@ -11,8 +11,6 @@ occurs.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,7 +26,6 @@ LANGUAGE_ROWS = 200   # most documents of each language that the network is trai
 RUNS_PER_TEXT = 100   # most runs of a training document, evenly spaced over it
 UNKNOWN = "und"
 SCORED = T.StructType([T.StructField("lang", T.StringType()), T.StructField("score", T.DoubleType())])
-_LETTER = re.compile(r"[^\W\d_]")
 _AT_ONCE = 2048       # runs that the network reads together
 
 
@@ -79,7 +76,7 @@ def identify(net: ByteNetwork, texts: list[str | None]) -> list[tuple[str, float
     scores, sizes = _run_scores(net, runs), np.array([len(r) for r in runs])
     out = []
     for text, at in zip(texts, own):
-        if text is None or not _LETTER.search(text):
+        if text is None or not any(map(str.isalpha, text)):
             out.append((UNKNOWN, 0.0))
             continue
         mean = scores[at].sum(axis=0) / sizes[at].sum()

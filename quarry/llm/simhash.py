@@ -139,25 +139,33 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
 
     ``component_id`` is the smallest id reachable over links of at most
     ``max_bits`` differing bits, the document itself included.  Repeated rows
-    keep their own result rows.  Rows without an id are in the group of their
-    fingerprint but are never its name; a group of only such rows has a null
-    name.  An empty table gives an empty result."""
+    keep their own result rows.  Rows without an id link like any other but are
+    never a group's name; a group of only such rows has a null name.  An empty
+    table gives an empty result."""
+    return _grouped(docs, shingle_words, max_bits, id_col, text_col).select("doc_id", "fp", "component_id")
+
+
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int, id_col: str, text_col: str) -> DataFrame:
+    """Also a checksum of the text, and the fingerprint that stands for the group."""
     ensure_checkpoint_dir(docs.sparkSession)
-    prints = docs.select(F.col(id_col).alias("doc_id"), fingerprint_column(text_col, shingle_words).alias("fp")).checkpoint()
-    different = prints.groupBy("fp").agg(F.min("doc_id").alias("node"))
-    links = close_links(different.where("node is not null"), max_bits)
-    groups = connected_components(links, "a", "b")
-    named = different.join(groups, "node", "left").select("fp", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(named, "fp").select("doc_id", "fp", "component_id")
+    prints = docs.select(F.col(id_col).alias("doc_id"), fingerprint_column(text_col, shingle_words).alias("fp"),
+                         F.xxhash64(text_col).alias("text_key")).checkpoint()
+    different = prints.groupBy("fp").agg(F.min("doc_id").alias("first"))
+    links = close_links(different.select("fp", F.col("fp").alias("node")), max_bits)
+    groups = connected_components(links, "a", "b").withColumnRenamed("node", "fp")
+    placed = different.join(groups, "fp", "left").select("fp", "first", F.coalesce("component", "fp").alias("group"))
+    names = placed.groupBy("group").agg(F.min("first").alias("component_id"))
+    return prints.join(placed.select("fp", "group").join(names, "group"), "fp")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """``docs`` with one document of each group: the one with the smallest id.
-    Rows repeated under one id count as one document, of which one row stays;
-    rows without an id stay only if their whole group has none."""
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    nameless = groups.where("component_id is null").select("fp").distinct()
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    rows = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    without_id = docs.where("doc_id is null").withColumn("fp", fingerprint_column("text", shingle_words))
-    return rows.unionByName(without_id.join(nameless, "fp", "left_semi").dropDuplicates(["fp"]).select(docs.columns))
+    """``docs`` with one row of each group: the one with the smallest id, and of rows
+    that share it the one with the smallest checksum.  A row without an id stays only
+    if its whole group has none.  Rows of one id but different texts are judged by
+    their texts."""
+    order = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_key")
+    kept = _grouped(docs, shingle_words, max_bits, "doc_id", "text").groupBy("group").agg(F.min(order).alias("k")).select(
+        F.col("k.doc_id").alias("_kept_id"), F.col("k.text_key").alias("_kept_text"))
+    rows = docs.withColumn("_text_key", F.xxhash64("text"))
+    same = (F.col("_text_key") == F.col("_kept_text")) & F.col("doc_id").eqNullSafe(F.col("_kept_id"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text_key"]).select(docs.columns)

@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from quarry.llm import decontaminate, hash_tree, mixing, quality, simhash, toxicity
 from quarry.llm.additive_model import fit_additive
@@ -80,6 +81,16 @@ def test_one_document_of_each_group_stays(spark):
     assert simhash.drop_near_duplicates(docs.where("false")).count() == 0
 
 
+def test_rows_without_an_id_link_and_rows_that_share_one_stay(spark, monkeypatch):
+    """Fingerprints 0, 7 and 63 are connected through a row without an id."""
+    prints = {"none": 0, "low": 7, "high": 63, "far": (1 << 40) - 1}
+    monkeypatch.setattr(simhash, "fingerprint_column", lambda text, n: F.element_at(F.create_map(*(F.lit(x) for p in prints.items() for x in p)), F.col(text)).cast("long"))
+    docs = spark.createDataFrame([(5, "none", 1), (None, "low", 2), (3, "high", 3), (3, "far", 4), (3, "far", 4), (None, "high", 5)], "doc_id long, text string, fp int")
+    got = sorted((r.fp, r.component_id) for r in simhash.near_duplicate_groups(docs).collect())
+    assert got == [(0, 3), (7, 3), (63, 3), (63, 3), (prints["far"], 3), (prints["far"], 3)]
+    assert sorted(map(tuple, simhash.drop_near_duplicates(docs).collect())) == [(3, "far", 4), (3, "high", 3)]
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, x) for x in range(101, 130)] + [(7, 7), (200, 200), (None, 3), (1, 0)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()}
