@@ -56,6 +56,28 @@ def test_knn_matches_brute_force(spark):
             assert math.isclose(got[k][1], want[k][1], rel_tol=1e-9, abs_tol=1e-12)
 
 
+def test_sums_over_all_pairs_in_many_blocks(spark):
+    """Every block of queries meets every block of the corpus, also in separate tasks."""
+    rng = np.random.default_rng(3)
+    vecs, names = rng.normal(size=(90, 3)), ["a", "b", None]
+    df = spark.createDataFrame([(i, v.tolist(), names[i % 3], float(i)) for i, v in enumerate(vecs)], "id long, vec array<double>, g string, y double")
+    apart = np.sqrt(((vecs[:, None] - vecs) ** 2).sum(axis=2))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        groups = PW.group_distance_sums(df, df, "id", "id", "vec", "g", target_cell_rows=16).collect()
+        kernels = PW.kernel_sums(df, df, "id", "id", "vec", "y", 0.5, target_cell_rows=16).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(groups) == 270 and len(kernels) == 90
+    for r in groups:
+        own = names.index(r["g"])
+        assert r["n"] == 30 - (r["id"] % 3 == own)
+        assert math.isclose(r["sum_dist"], apart[r["id"], own::3].sum(), rel_tol=1e-9)
+    for r in kernels:
+        w = np.exp(-apart[r["id"]] ** 2 / 0.5)
+        assert math.isclose(r["sum_w"], w.sum(), rel_tol=1e-9) and math.isclose(r["sum_wy"], w @ np.arange(90), rel_tol=1e-9)
+
+
 def _brute_rules(baskets, min_support, min_conf):
     n = len(baskets)
     items = sorted({i for b in baskets for i in b})
