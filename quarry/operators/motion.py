@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 CELL, BLOCK, DIRECTIONS, STILL = 8, 2, 8, 1.0
 BINS = DIRECTIONS + 1
+PIXELS_AT_ONCE = 1 << 18  # of the frames that are computed together
 VALUE = T.StructType([T.StructField(n, T.IntegerType()) for n in ("block_y", "block_x", "cell", "bin")] + [T.StructField("value", T.DoubleType())])
 
 
@@ -38,9 +39,7 @@ def frame_histograms(dx: np.ndarray, dy: np.ndarray) -> np.ndarray:
     return blocks / np.sqrt(blocks.sum(axis=(3, 4), keepdims=True) ** 2 + 1e-5)
 
 
-@F.arrow_udf(T.ArrayType(VALUE))
-def _histograms(width: pa.Array, height: pa.Array, flow_x: pa.Array, flow_y: pa.Array) -> pa.Array:
-    sizes = np.stack([a.to_numpy(zero_copy_only=False).astype(np.int64) for a in (width, height)], axis=1)
+def _values(sizes: np.ndarray, flow_x: pa.Array, flow_y: pa.Array) -> pa.Array:
     out: list = [None] * len(sizes)
     for w, h in np.unique(sizes, axis=0):
         own = np.flatnonzero((sizes == (w, h)).all(axis=1))
@@ -50,7 +49,19 @@ def _histograms(width: pa.Array, height: pa.Array, flow_x: pa.Array, flow_y: pa.
         for i, v in zip(own, values.reshape(len(own), -1)):
             out[i] = pa.StructArray.from_arrays([*map(pa.array, places), pa.array(v)], fields=list(_KIND))
     ends = np.cumsum([0] + [len(o) for o in out])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.concat_arrays(out) if out else pa.array([], _KIND))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.concat_arrays(out))
+
+
+@F.arrow_udf(T.ArrayType(VALUE))
+def _histograms(width: pa.Array, height: pa.Array, flow_x: pa.Array, flow_y: pa.Array) -> pa.Array:
+    sizes = np.stack([a.to_numpy(zero_copy_only=False).astype(np.int64) for a in (width, height)], axis=1)
+    pixels, parts, start = np.cumsum(sizes.prod(axis=1)), [], 0
+    while start < len(sizes):  # a few frames at a time, one at least: their intermediate tables are much larger than they are
+        done = int(pixels[start - 1]) if start else 0
+        stop = max(start + 1, int(np.searchsorted(pixels, done + PIXELS_AT_ONCE, side="right")))
+        parts.append(_values(sizes[start:stop], *(a.slice(start, stop - start) for a in (flow_x, flow_y))))
+        start = stop
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(_KIND))
 
 
 _KIND = pa.struct([(n, pa.int32()) for n in ("block_y", "block_x", "cell", "bin")] + [("value", pa.float64())])

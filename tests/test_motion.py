@@ -7,8 +7,10 @@ import math
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from quarry.operators import motion
 from quarry.operators.motion import frame_histograms
 from quarry.plans import vision
 from quarry.sources.tables import SCHEMAS
@@ -39,6 +41,19 @@ def test_blocks_match_single_pixels(size):
         assert all(got[i][k] == pytest.approx(v) for k, v in expected.items())
 
 
+def test_many_frames_are_computed_in_parts(monkeypatch):
+    draw, most = np.random.default_rng(3), []
+    sizes = [((16, 24), (20, 18))[i % 3 == 0] for i in range(3000)]
+    flows = [[draw.normal(size=w * h).astype(np.float32) for w, h in sizes] for _ in "xy"]
+    monkeypatch.setattr(motion, "frame_histograms", lambda dx, dy: most.append(dx.size) or frame_histograms(dx, dy))
+    got = motion._histograms.func(*(pa.array(x, pa.int32()) for x in zip(*sizes)), *(pa.array(f, pa.list_(pa.float32())) for f in flows))
+    assert len(got) == 3000 and max(most) <= 1 << 18
+    for i in (0, 1, 1500, 2999):
+        w, h = sizes[i]
+        expected = frame_histograms(*(f[i].reshape(1, h, w) for f in flows))[0]
+        assert [v["value"] for v in got[i].as_py()] == expected.ravel().tolist()
+
+
 @pytest.fixture(scope="module")
 def clips(spark, tmp_path_factory):
     """Ten groups of clips that move across or down, with odd frames among them."""
