@@ -20,33 +20,51 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import scratch_path
+from quarry.session import scratch_path, ship_package
 
 LEAST_SHARE = 1 / 200_000
 CONTEXTS = 512
+TOKENS_AT_ONCE = 1 << 18  # of the texts whose neighbours are counted together
 _PARTS = 16  # the table of words is bounded, and so is its number of parts
 
 
+def few_texts(texts: pa.Array, most: int) -> Iterator[tuple[int, int]]:
+    """(start, length) of neighbouring texts with at most ``most`` tokens, or of one longer text."""
+    ends = np.cumsum(texts.value_lengths().fill_null(0).to_numpy().astype(np.int64))
+    start = 0
+    while start < len(ends):
+        stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + most, side="right")))
+        yield start, stop - start
+        start = stop
+
+
+def neighbours_in(texts: pa.Array, contexts: list[str], window: int) -> Iterator[pa.RecordBatch]:
+    """Counts of (word, number of the context word), some texts at a time."""
+    known = pa.array(contexts, pa.string())
+    for start, n_texts in few_texts(texts, TOKENS_AT_ONCE):
+        lists = texts.slice(start, n_texts)
+        flat = lists.flatten()
+        coded = flat.dictionary_encode()
+        words, text = coded.indices.to_numpy(), pc.list_parent_indices(lists).to_numpy()
+        context = pc.fill_null(pc.index_in(flat, known), -1).to_numpy()
+        found = []
+        for step in range(1, window + 1):
+            near = text[step:] == text[:-step]
+            for word, other in ((words[:-step], context[step:]), (words[step:], context[:-step])):
+                own = near & (other >= 0)
+                found.append(word[own].astype(np.int64) * len(contexts) + other[own])
+        pairs, n = np.unique(np.concatenate(found), return_counts=True)
+        yield pa.RecordBatch.from_arrays([coded.dictionary.take(pa.array(pairs // len(contexts))).cast(pa.string()),
+                                          pa.array((pairs % len(contexts)).astype(np.int32)), pa.array(n.astype(np.int64))], ["word", "context", "n"])
+
+
 def _neighbour_counts(tokens: DataFrame, contexts: list[str], window: int) -> DataFrame:
     """How often each word stands within ``window`` positions of each context word."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = pa.array(contexts, pa.string())
         for batch in batches:
-            lists = batch.column(0)
-            flat = lists.flatten()
-            coded = flat.dictionary_encode()
-            words, text = coded.indices.to_numpy(), pc.list_parent_indices(lists).to_numpy()
-            context = pc.fill_null(pc.index_in(flat, known), -1).to_numpy()
-            found = []
-            for step in range(1, window + 1):
-                near = text[step:] == text[:-step]
-                for word, other in ((words[:-step], context[step:]), (words[step:], context[:-step])):
-                    own = near & (other >= 0)
-                    found.append(word[own].astype(np.int64) * len(contexts) + other[own])
-            pairs, n = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays([coded.dictionary.take(pa.array(pairs // len(contexts))).cast(pa.string()),
-                                              pa.array((pairs % len(contexts)).astype(np.int32)), pa.array(n.astype(np.int64))], ["word", "context", "n"])
+            yield from neighbours_in(batch.column(0), contexts, window)
 
+    ship_package(tokens.sparkSession)
     return tokens.mapInArrow(count, "word string, context int, n long").groupBy("word", "context").agg(F.sum("n").alias("n"))
 
 

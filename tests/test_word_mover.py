@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from quarry.operators import word_mover
+from quarry.operators import word_mover, word_space
 from quarry.operators.word_space import learn_word_space
 
 
@@ -77,3 +78,18 @@ def test_far_documents_are_not_measured(space):
     search = word_mover.Search(words, [(0, word, share)], 5)
     search.add(np.arange(len(docs)), pa.array(docs))
     assert len(search.best[0]) == 5 and search.measured < len(docs) / 4
+
+
+def test_neighbours_of_many_texts_are_counted_in_parts():
+    words = pa.array([f"w{i}" for i in range(50)])
+    draw = np.random.default_rng(4).integers(0, 50, 2_000_000)
+    texts = pa.ListArray.from_arrays(pa.array(np.arange(0, 2_000_001, 1000), pa.int32()), words.take(pa.array(draw)))
+    tracemalloc.start()
+    try:
+        parts = list(word_space.neighbours_in(texts, words.to_pylist(), 5))
+        assert tracemalloc.get_traced_memory()[1] < 96 << 20
+    finally:
+        tracemalloc.stop()
+    got = sum(n for part in parts for w, c, n in zip(*(x.to_pylist() for x in part.columns)) if (w, c) == ("w7", 1))
+    rows = draw.reshape(-1, 1000)
+    assert got == sum(int(((rows[:, k:] == a) & (rows[:, :-k] == b)).sum()) for k in range(1, 6) for a, b in ((7, 1), (1, 7)))
